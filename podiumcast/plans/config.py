@@ -19,7 +19,9 @@ class RunConfig:
 
     ``boosted_trees`` and the other boosting settings follow the published
     configuration: 600 trees of depth 5, learning rate 0.05, row and feature
-    sampling 0.8.
+    sampling 0.8.  ``boosted_partitions`` fixes how training rows are laid out
+    for the boosting fit, so one seed gives one model whatever the input
+    partitioning or the session's shuffle settings.
     """
 
     splits: SeasonSplits = DEFAULT_SPLITS
@@ -34,6 +36,7 @@ class RunConfig:
     boosted_subsample: float = 0.8
     boosted_feature_fraction: float = 0.8
     boosted_bins: int = 256
+    boosted_partitions: int = 16
     logistic_c: float = 1.0
     logistic_max_iter: int = 2000
     logistic_tol: float = 1e-10

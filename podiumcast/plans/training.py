@@ -128,7 +128,8 @@ def fit_run(spark: SparkSession, data_dir: str, config: RunConfig, path: str, fi
                                         config.logistic_max_iter, config.logistic_tol),
         "boosted": models.fit_boosted(train, vocabulary, counts, KEY, config.boosted_trees,
                                       config.boosted_depth, config.boosted_step, config.boosted_subsample,
-                                      config.boosted_feature_fraction, config.boosted_bins, config.seed),
+                                      config.boosted_feature_fraction, config.boosted_bins, config.seed,
+                                      config.boosted_partitions),
     }
     held_out = feats.where(F.col("split").isin("validation", "test")).select(
         *FEATURE_COLUMNS, *CONTEXT_COLUMNS)
