@@ -14,7 +14,8 @@ from ..functions.columns import season_split, top_k_label
 from ..operators import dedupe, entries, history
 from ..session import ensure_checkpoint_dir, output_path
 from ..sources import sinks
-from ..sources.readers import RaceTables, read_race_tables
+from ..sources.readers import RaceTables, input_fingerprint, read_race_tables
+from ..sources.schemas import entry_schema
 from .config import DEFAULT_CONFIG, RunConfig
 
 FEATURE_COLUMNS = (
@@ -88,20 +89,42 @@ def write_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.write_and_read(spark, entry_frame(tables), path)
 
 
+def clean_path(spark: SparkSession, data_dir: str) -> str:
+    return output_path(spark, data_dir, "clean_entries")
+
+
 def write_clean_entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dedupe.CleanReport]:
-    """Validate and write the clean entry table; nothing is written if
-    validation fails."""
+    """Validate and write the clean entry table, marked with the input files
+    it was built from; nothing is written if validation fails."""
+    fingerprint = input_fingerprint(spark, data_dir)
     tables = load_tables(spark, data_dir)
     clean = clean_frame(tables)
     report = clean_report(tables, clean)
-    path = output_path(spark, data_dir, "clean_entries")
-    return sinks.write_and_read(spark, clean, path), report
+    path = clean_path(spark, data_dir)
+    stored = sinks.write_and_read(spark, clean, path)
+    sinks.write_marker(spark, path, fingerprint, {"entry_rows": report.entry_rows})
+    return stored, report
+
+
+def stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean entry table of these inputs.
+
+    Downstream jobs share one materialised clean table instead of repeating
+    the joins and the deduplication: it is read from the store when it was
+    written from the same input files (same paths, sizes and modification
+    times), and built, validated and written otherwise.
+    """
+    path = clean_path(spark, data_dir)
+    marker = sinks.read_marker(spark, path)
+    if marker is not None and marker["fingerprint"] == input_fingerprint(spark, data_dir):
+        return spark.read.schema(entry_schema()).parquet(path)
+    table, _ = write_clean_entries(spark, data_dir)
+    return table
 
 
 def write_feature_table(spark: SparkSession, data_dir: str,
                         config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    tables = load_tables(spark, data_dir)
-    feats = feature_table(clean_frame(tables), config)
+    feats = feature_table(stored_clean(spark, data_dir), config)
     path = output_path(spark, data_dir, f"features-{config.tag()}")
     return sinks.write_and_read(spark, feats, path)
 

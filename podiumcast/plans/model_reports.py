@@ -20,7 +20,7 @@ from ..operators import encoding, metrics, models
 from ..session import output_path
 from ..sources import sinks
 from .config import DEFAULT_CONFIG, RunConfig
-from .features import clean_frame, feature_frame, labelled, load_tables
+from .features import feature_frame, labelled, stored_clean
 from .rule_reports import METRIC_NAMES, best_threshold, group_report, rule_rows
 from .training import KEY, MODEL_NAMES, TrainedRun, read_model_meta, training_run
 
@@ -40,19 +40,19 @@ def _vocabulary_of(rows: DataFrame) -> encoding.Vocabulary:
 
 def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frozen feature list: eight numeric features, then indicator levels."""
-    clean = clean_frame(load_tables(spark, data_dir))
+    clean = stored_clean(spark, data_dir)
     return _vocabulary_of(clean).to_frame(spark).orderBy("position")
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator rows of each entry's driver, team, circuit and country."""
-    clean = clean_frame(load_tables(spark, data_dir))
+    clean = stored_clean(spark, data_dir)
     vocab = _vocabulary_of(clean).to_frame(spark)
     return encoding.indicator_rows(clean, vocab, KEY)
 
 
 def _features(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    return feature_frame(clean_frame(load_tables(spark, data_dir)), config)
+    return feature_frame(stored_clean(spark, data_dir), config)
 
 
 def feature_scales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +248,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, config: RunConfig = D
     each split's first and last season).  Report failures are raised.
     """
     run = training_run(spark, data_dir, config)
-    rows = labelled(clean_frame(load_tables(spark, data_dir)), config).where(
+    rows = labelled(stored_clean(spark, data_dir), config).where(
         F.col("split").isin("validation", "test"))
     grid = metrics.evaluate(rows.withColumn("score", F.when(F.col("grid") <= 3, 1.0).otherwise(0.0)),
                             ["split"])

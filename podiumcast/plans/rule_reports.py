@@ -16,7 +16,7 @@ from ..operators import calibration, metrics
 from ..session import output_path
 from ..sources import sinks
 from .config import DEFAULT_CONFIG, RunConfig
-from .features import ENTRY_ROWS_CTE, clean_frame, labelled, load_tables
+from .features import ENTRY_ROWS_CTE, labelled, stored_clean
 
 METRIC_NAMES = ("pr_auc", "brier", "f1_at_05")
 
@@ -27,7 +27,7 @@ class EmptySplitError(ValueError):
 
 def rule_rows(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Labelled clean entries with both rule scores: ``grid_score`` and ``score``."""
-    rows = labelled(clean_frame(load_tables(spark, data_dir)), config)
+    rows = labelled(stored_clean(spark, data_dir), config)
     return rows.withColumns({
         "grid_score": grid_rule_score("grid"),
         "score": start_rule_score("grid", "qpos_filled"),

@@ -14,8 +14,6 @@ modification times); when the inputs change, the run is fitted again.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import posixpath
 from dataclasses import dataclass
 
@@ -23,16 +21,14 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators import calibration, metrics, models
 from ..operators.encoding import Vocabulary, build_vocabulary, feature_scales
 from ..session import ensure_checkpoint_dir, output_path
 from ..sources import sinks
-from ..sources.readers import table_path
-from ..sources.schemas import RAW_TABLES
+from ..sources.readers import input_fingerprint
 from .config import DEFAULT_CONFIG, RunConfig
-from .features import FEATURE_COLUMNS, clean_frame, feature_frame, load_tables
+from .features import FEATURE_COLUMNS, feature_frame, stored_clean
 
 KEY = ("year", "round", "driverId")
 LEARNED = ("logistic", "boosted")
@@ -41,16 +37,6 @@ CONTEXT_COLUMNS = ("name", "qpos")
 SCORE_COLUMNS = ("model", "split", "year", "round", "driverId", "raceId", "circuitId", "label", "score")
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Digest of the input files' paths, sizes and modification times."""
-    paths = [table_path(data_dir, name) for name in RAW_TABLES]
-    files = (spark.read.format("binaryFile").load(paths)
-             .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
-             .orderBy("path").collect())
-    text = "\n".join(f"{r['path']}|{r['length']}|{r['mtime']}" for r in files)
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()
-
-
 def run_path(spark: SparkSession, data_dir: str, config: RunConfig) -> str:
     return output_path(spark, data_dir, "runs", config.tag())
 
@@ -79,32 +65,19 @@ class TrainedRun:
         return self.scores.where(F.col("split") == "test")
 
 
-def _read_marker(spark: SparkSession, path: str) -> dict | None:
-    try:
-        rows = spark.read.schema("fingerprint string, info string").json(posixpath.join(path, "_run")).collect()
-    except AnalysisException:
-        return None
-    return rows[0].asDict() if rows else None
-
-
-def _write_marker(spark: SparkSession, path: str, fingerprint: str, info: dict) -> None:
-    marker = spark.createDataFrame([(fingerprint, json.dumps(info, sort_keys=True))], "fingerprint string, info string")
-    marker.coalesce(1).write.mode("overwrite").json(posixpath.join(path, "_run"))
-
-
 def training_run(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_CONFIG,
                  refit: bool = False) -> TrainedRun:
     """The stored run for these inputs and settings, fitting it if needed."""
     path = run_path(spark, data_dir, config)
     fingerprint = input_fingerprint(spark, data_dir)
-    marker = None if refit else _read_marker(spark, path)
+    marker = None if refit else sinks.read_marker(spark, path)
     if marker and marker["fingerprint"] == fingerprint:
         return load_run(spark, path, config)
     return fit_run(spark, data_dir, config, path, fingerprint)
 
 
 def load_run(spark: SparkSession, path: str, config: RunConfig) -> TrainedRun:
-    info = json.loads(_read_marker(spark, path)["info"])
+    info = sinks.read_marker(spark, path)["info"]
     features = spark.read.parquet(posixpath.join(path, "features"))
     vocabulary = Vocabulary.from_frame(spark.read.parquet(posixpath.join(path, "vocabulary")))
     scores = spark.read.parquet(posixpath.join(path, "scores"))
@@ -113,7 +86,7 @@ def load_run(spark: SparkSession, path: str, config: RunConfig) -> TrainedRun:
 
 def fit_run(spark: SparkSession, data_dir: str, config: RunConfig, path: str, fingerprint: str) -> TrainedRun:
     ensure_checkpoint_dir(spark)
-    feats = feature_frame(clean_frame(load_tables(spark, data_dir)), config)
+    feats = feature_frame(stored_clean(spark, data_dir), config)
     feats = sinks.write_and_read(spark, feats.select(*FEATURE_COLUMNS, *CONTEXT_COLUMNS),
                                  posixpath.join(path, "features"))
     vocabulary = build_vocabulary(feats, numeric=config.numeric_features())
@@ -154,7 +127,7 @@ def fit_run(spark: SparkSession, data_dir: str, config: RunConfig, path: str, fi
     for part in score_parts[1:]:
         scores = scores.unionByName(part)
     scores = sinks.write_and_read(spark, scores, posixpath.join(path, "scores"))
-    _write_marker(spark, path, fingerprint, {"thresholds": thresholds, "tag": config.tag()})
+    sinks.write_marker(spark, path, fingerprint, {"thresholds": thresholds, "tag": config.tag()})
     return TrainedRun(path, feats, vocabulary, scores, thresholds, config)
 
 

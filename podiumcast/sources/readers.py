@@ -9,6 +9,7 @@ numeric columns but stay as written in text columns.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from dataclasses import dataclass
 
@@ -72,3 +73,17 @@ def read_race_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet",
     if results is not None:
         frames["race_results"] = results
     return RaceTables(**frames)
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, tables=RAW_TABLES, fmt: str = "parquet") -> str:
+    """Digest of the input files' paths, sizes and modification times.
+
+    Only file metadata is listed (the file contents are never read), so a
+    stored table built from these inputs can be recognised cheaply.
+    """
+    paths = [table_path(data_dir, name, fmt) for name in tables]
+    files = (spark.read.format("binaryFile").load(paths)
+             .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
+             .orderBy("path").collect())
+    text = "\n".join(f"{r['path']}|{r['length']}|{r['mtime']}" for r in files)
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()

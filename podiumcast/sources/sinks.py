@@ -7,8 +7,14 @@ read back from storage, which also cuts the lineage of what follows.
 
 from __future__ import annotations
 
+import json
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+MARKER = "_source"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -66,3 +72,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+def write_marker(spark: SparkSession, table_path: str, fingerprint: str, info: dict | None = None) -> None:
+    """Record which inputs a stored table was built from, next to the table."""
+    marker = spark.createDataFrame([(fingerprint, json.dumps(info or {}, sort_keys=True))],
+                                   "fingerprint string, info string")
+    marker.coalesce(1).write.mode("overwrite").json(posixpath.join(table_path, MARKER))
+
+
+def read_marker(spark: SparkSession, table_path: str) -> dict | None:
+    """The marker of a stored table, or None when there is none."""
+    try:
+        rows = spark.read.schema("fingerprint string, info string").json(
+            posixpath.join(table_path, MARKER)).collect()
+    except AnalysisException:
+        return None
+    if not rows:
+        return None
+    return {"fingerprint": rows[0]["fingerprint"], "info": json.loads(rows[0]["info"] or "{}")}
