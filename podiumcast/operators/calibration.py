@@ -16,12 +16,18 @@ from pyspark.sql import functions as F
 
 def fit_isotonic(df: DataFrame, score: str = "score", label: str = "label",
                  weight: str | None = None) -> IsotonicRegressionModel:
-    """Non-decreasing least-squares map from ``score`` to ``label``."""
-    data = df.select(F.col(score).cast("double").alias("_x"), F.col(label).cast("double").alias("_y"),
-                     *( [F.col(weight).cast("double").alias("_w")] if weight else []))
-    reg = IsotonicRegression(featuresCol="_x", labelCol="_y", predictionCol="_fx", isotonic=True)
-    if weight:
-        reg = reg.setWeightCol("_w")
+    """Non-decreasing least-squares map from ``score`` to ``label``.
+
+    Rows are first reduced to one weighted row per distinct score (a map-side
+    partial aggregate), which pooling would do anyway: the fit then sorts
+    distinct scores, not rows.
+    """
+    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    pooled = df.groupBy(F.col(score).cast("double").alias("_x")).agg(
+        F.sum(F.col(label).cast("double") * w).alias("_yw"), F.sum(w).alias("_w"))
+    data = pooled.select("_x", (F.col("_yw") / F.col("_w")).alias("_y"), "_w")
+    reg = IsotonicRegression(featuresCol="_x", labelCol="_y", predictionCol="_fx", weightCol="_w",
+                             isotonic=True)
     return reg.fit(data)
 
 

@@ -10,6 +10,7 @@ settings, however many reports are asked of them.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -270,6 +271,8 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, config: RunConfig = D
     return _model_order(table, "split", "metric")
 
 
+ABLATION_THREADS = 3
+
 ABLATIONS = {
     "full": {},
     "no_points": {"include_points": False},
@@ -282,9 +285,16 @@ ABLATIONS = {
 
 def ablation_metrics(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Test quality of the raw logistic and boosted models under feature variants."""
+    # Variants are independent runs; fitting them from a few threads keeps
+    # the cluster busy while each run's many small boosting jobs wait on the
+    # scheduler.
+    stored_clean(spark, data_dir)
+    with ThreadPoolExecutor(max_workers=ABLATION_THREADS, thread_name_prefix="ablation") as pool:
+        futures = {variant: pool.submit(training_run, spark, data_dir, replace(config, **changes))
+                   for variant, changes in ABLATIONS.items()}
+        runs = {variant: future.result() for variant, future in futures.items()}
     parts = []
-    for variant, changes in ABLATIONS.items():
-        run = training_run(spark, data_dir, replace(config, **changes))
+    for variant, run in runs.items():
         test = run.test_scores().where(F.col("model").isin("logistic", "boosted"))
         ev = metrics.evaluate(test, ["model"]).withColumn("variant", F.lit(variant))
         parts.append(_long(ev, ["variant", "model"], METRIC_NAMES))

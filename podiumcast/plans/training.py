@@ -15,6 +15,7 @@ modification times); when the inputs change, the run is fitted again.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -96,14 +97,16 @@ def fit_run(spark: SparkSession, data_dir: str, config: RunConfig, path: str, fi
     counts = models.class_counts(train)
     scales = {r["feature"]: float(r["scale"]) for r in feature_scales(train, vocabulary, vocab_df, KEY).collect()}
 
-    fitted = {
-        "logistic": models.fit_logistic(train, vocabulary, scales, counts, config.logistic_c,
-                                        config.logistic_max_iter, config.logistic_tol),
-        "boosted": models.fit_boosted(train, vocabulary, counts, KEY, config.boosted_trees,
-                                      config.boosted_depth, config.boosted_step, config.boosted_subsample,
-                                      config.boosted_feature_fraction, config.boosted_bins, config.seed,
-                                      config.boosted_partitions),
-    }
+    # The two fits are independent: submitting them from two threads lets
+    # their Spark jobs share the cluster instead of waiting on each other.
+    with ThreadPoolExecutor(max_workers=2, thread_name_prefix="fit") as pool:
+        logistic = pool.submit(models.fit_logistic, train, vocabulary, scales, counts, config.logistic_c,
+                               config.logistic_max_iter, config.logistic_tol)
+        boosted = pool.submit(models.fit_boosted, train, vocabulary, counts, KEY, config.boosted_trees,
+                              config.boosted_depth, config.boosted_step, config.boosted_subsample,
+                              config.boosted_feature_fraction, config.boosted_bins, config.seed,
+                              config.boosted_partitions)
+        fitted = {"logistic": logistic.result(), "boosted": boosted.result()}
     held_out = feats.where(F.col("split").isin("validation", "test")).select(
         *FEATURE_COLUMNS, *CONTEXT_COLUMNS)
 
