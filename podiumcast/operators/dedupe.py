@@ -40,9 +40,17 @@ def rank_within_key(entries: DataFrame, key=ENTRY_KEY, order: list[Column] | Non
     return entries.withColumn("_keep_rank", F.row_number().over(w))
 
 
-def dedupe_entries(entries: DataFrame, key=ENTRY_KEY, order: list[Column] | None = None) -> DataFrame:
-    """One row per key, the most preferred.  Idempotent."""
+def dedupe_entries(entries: DataFrame, key=ENTRY_KEY, order: list[Column] | None = None,
+                   group_rows: str | None = None) -> DataFrame:
+    """One row per key, the most preferred.  Idempotent.
+
+    With ``group_rows``, the kept row also carries how many rows its key had,
+    counted in the same window pass, so the rows removed can be reported
+    without reading the input again.
+    """
     ranked = rank_within_key(entries, key, order)
+    if group_rows:
+        ranked = ranked.withColumn(group_rows, F.count(F.lit(1)).over(Window.partitionBy(*key)))
     return ranked.where(F.col("_keep_rank") == 1).drop("_keep_rank")
 
 
@@ -107,23 +115,30 @@ class CleanReport:
         return self.entry_rows - self.clean_rows
 
 
-def validate_clean(clean: DataFrame, key=ENTRY_KEY) -> int:
+def validate_clean(clean: DataFrame, key=ENTRY_KEY, group_rows: str | None = None) -> CleanReport:
     """Raise :class:`ValidationError` on a missing required column, a null key
-    or a repeated key; return the row count when valid."""
+    or a repeated key; when valid, report the rows kept and (from the
+    ``group_rows`` column, when given) the rows they were chosen from."""
     missing = [c for c in REQUIRED_COLUMNS if c not in clean.columns]
     if missing:
         raise ValidationError(f"missing required columns: {missing}")
     null_cond = F.lit(False)
     for c in NOT_NULL_KEYS:
         null_cond = null_cond | F.col(c).isNull()
-    per_key = clean.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.count_if(null_cond).alias("_nulls"))
+    source_rows = F.col(group_rows) if group_rows else F.lit(1)
+    per_key = clean.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(null_cond).alias("_nulls"),
+        F.sum(source_rows).alias("_src"),
+    )
     row = per_key.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum("_nulls"), F.lit(0)).alias("nulls"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("dups"),
+        F.coalesce(F.sum("_src"), F.lit(0)).alias("source_rows"),
     ).first()
     if row["nulls"]:
         raise ValidationError(f"{row['nulls']} rows have a null key among {list(NOT_NULL_KEYS)}")
     if row["dups"]:
         raise ValidationError(f"{row['dups']} rows repeat a key {list(key)}")
-    return int(row["rows"])
+    return CleanReport(entry_rows=int(row["source_rows"]), clean_rows=int(row["rows"]))

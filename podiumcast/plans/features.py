@@ -18,6 +18,8 @@ from ..sources.readers import RaceTables, input_fingerprint, read_race_tables
 from ..sources.schemas import entry_schema
 from .config import DEFAULT_CONFIG, RunConfig
 
+GROUP_ROWS = "_key_rows"
+
 FEATURE_COLUMNS = (
     "year", "round", "driverId", "raceId", "resultId", "constructorId", "split", "label", "grid",
     "qpos_filled", "driver_points_lN", "team_points_lN", "driver_podiumrate_lN", "team_podiumrate_lN",
@@ -29,24 +31,24 @@ def entry_frame(tables: RaceTables) -> DataFrame:
     return entries.build_entries(tables)
 
 
-def clean_frame(tables: RaceTables, validate: bool = True) -> DataFrame:
-    """Deduplicated entries, checkpointed and (by default) validated.
+def clean_frame_with_report(tables: RaceTables, validate: bool = True
+                            ) -> tuple[DataFrame, dedupe.CleanReport | None]:
+    """Deduplicated entries, checkpointed and (by default) validated, with
+    how many entry rows deduplication started from and kept.
 
     Raises :class:`~podiumcast.operators.dedupe.ValidationError` when a kept
     row has a null key or a key repeats.
     """
-    kept = dedupe.dedupe_entries(dedupe.drop_null_keys(entry_frame(tables)))
+    kept = dedupe.dedupe_entries(dedupe.drop_null_keys(entry_frame(tables)), group_rows=GROUP_ROWS)
     ensure_checkpoint_dir(kept.sparkSession)
     kept = kept.checkpoint(eager=True)
-    if validate:
-        dedupe.validate_clean(kept)
-    return kept
+    report = dedupe.validate_clean(kept, group_rows=GROUP_ROWS) if validate else None
+    return kept.drop(GROUP_ROWS), report
 
 
-def clean_report(tables: RaceTables, clean: DataFrame) -> dedupe.CleanReport:
-    """How many rows deduplication removed."""
-    before = dedupe.drop_null_keys(entry_frame(tables)).count()
-    return dedupe.CleanReport(entry_rows=before, clean_rows=clean.count())
+def clean_frame(tables: RaceTables, validate: bool = True) -> DataFrame:
+    """Deduplicated entries, checkpointed and (by default) validated."""
+    return clean_frame_with_report(tables, validate)[0]
 
 
 def labelled(clean: DataFrame, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -97,9 +99,7 @@ def write_clean_entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     """Validate and write the clean entry table, marked with the input files
     it was built from; nothing is written if validation fails."""
     fingerprint = input_fingerprint(spark, data_dir)
-    tables = load_tables(spark, data_dir)
-    clean = clean_frame(tables)
-    report = clean_report(tables, clean)
+    clean, report = clean_frame_with_report(load_tables(spark, data_dir))
     path = clean_path(spark, data_dir)
     stored = sinks.write_and_read(spark, clean, path)
     sinks.write_marker(spark, path, fingerprint, {"entry_rows": report.entry_rows})
