@@ -57,15 +57,22 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# The CSV parser hands an unquoted empty field over as the reader's null
+# marker and a quoted one as its empty marker; a NUL marker, which text never
+# holds, keeps the two apart.
+_UNQUOTED_EMPTY = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by :func:`write_csv` with a declared schema."""
+    """Read CSV written by :func:`write_csv` with a declared schema: an
+    unquoted empty field is null, a quoted empty field is empty text."""
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", _UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
