@@ -199,11 +199,19 @@ def exact_edges(df: DataFrame, group_cols: Sequence[str] = (), bins: int = 10,
     counts = counts.join(sizes, groups, "inner").withColumns({
         "_lt": F.col("_total") - F.col("_cum_n"),
     }).withColumn("_le", F.col("_lt") + F.col("_n"))
-    # Positions in exact integer arithmetic: (n-1)*k = 10*lo + r.
+    # Positions in exact integer arithmetic: (n-1)*k = bins*lo + r.  Each
+    # distinct score is exploded only into the edges whose neighbouring sorted
+    # positions it holds, so at most a few rows per edge leave this step.
+    def holds_edge(kc: Column) -> Column:
+        s = (F.col("_total") - 1) * kc
+        lo_k, hi_k = F.floor(s / bins), F.ceil(s / bins)
+        return (((F.col("_lt") <= lo_k) & (lo_k < F.col("_le")))
+                | ((F.col("_lt") <= hi_k) & (hi_k < F.col("_le"))))
+
     k = F.col("_k")
     scaled = (F.col("_total") - 1) * k
     exploded = counts.select(*groups, "_v", "_lt", "_le", "_total",
-                             F.explode(_edge_positions(bins)).alias("_k"))
+                             F.explode(F.filter(_edge_positions(bins), holds_edge)).alias("_k"))
     lo = F.floor(scaled / bins)
     hi = F.ceil(scaled / bins)
     hits = exploded.withColumns({"_lo": lo, "_hi": hi})
