@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from ..functions.columns import DEFAULT_SPLITS, SeasonSplits
@@ -55,8 +56,10 @@ class RunConfig:
 
     def tag(self) -> str:
         """Short name of the settings that change what a model learns."""
+        bounds = ",".join(f"{name}:{lo}:{hi}" for name, (lo, hi) in self.splits.items())
         parts = [f"w{self.window}", f"p{int(self.include_points)}", f"r{int(self.include_rates)}",
-                 f"x{int(self.exclude_same_event)}", f"t{self.boosted_trees}", f"s{self.seed}"]
+                 f"x{int(self.exclude_same_event)}", f"t{self.boosted_trees}", f"s{self.seed}",
+                 hashlib.sha1(bounds.encode("utf-8")).hexdigest()[:8]]
         return "-".join(parts)
 
 

@@ -122,11 +122,35 @@ def stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+STORED_FEATURE_COLUMNS = (*FEATURE_COLUMNS, "name", "qpos", "masked")
+
+
+def features_path(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_CONFIG) -> str:
+    return output_path(spark, data_dir, f"features-{config.tag()}")
+
+
 def write_feature_table(spark: SparkSession, data_dir: str,
                         config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    feats = feature_table(stored_clean(spark, data_dir), config)
-    path = output_path(spark, data_dir, f"features-{config.tag()}")
-    return sinks.write_and_read(spark, feats, path)
+    """Build the feature table of every clean entry (with the race context
+    scoring shows) and write it, marked with the input files it came from."""
+    fingerprint = input_fingerprint(spark, data_dir)
+    feats = feature_frame(stored_clean(spark, data_dir), config).select(*STORED_FEATURE_COLUMNS)
+    path = features_path(spark, data_dir, config)
+    stored = sinks.write_and_read(spark, feats, path)
+    sinks.write_marker(spark, path, fingerprint, {"tag": config.tag()})
+    return stored
+
+
+def stored_features(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The feature table of these inputs and settings: read from the store
+    when it was written from the same input files, else built and written.
+    Jobs that read features share this one materialised table, so the
+    history windows run once per input."""
+    path = features_path(spark, data_dir, config)
+    marker = sinks.read_marker(spark, path)
+    if marker is not None and marker["fingerprint"] == input_fingerprint(spark, data_dir):
+        return spark.read.parquet(path).select(*STORED_FEATURE_COLUMNS)
+    return write_feature_table(spark, data_dir, config)
 
 
 # Reference SQL (DuckDB) for the entry, clean-entry and feature tables, over

@@ -21,7 +21,7 @@ from ..operators import encoding, metrics, models
 from ..session import output_path
 from ..sources import sinks
 from .config import DEFAULT_CONFIG, RunConfig
-from .features import feature_frame, labelled, stored_clean
+from .features import labelled, stored_clean, stored_features
 from .rule_reports import METRIC_NAMES, best_threshold, group_report, rule_rows
 from .training import KEY, MODEL_NAMES, TrainedRun, read_model_meta, training_run
 
@@ -53,7 +53,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    return feature_frame(stored_clean(spark, data_dir), config)
+    return stored_features(spark, data_dir, config)
 
 
 def feature_scales(spark: SparkSession, data_dir: str) -> DataFrame:

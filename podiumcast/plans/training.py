@@ -29,7 +29,7 @@ from ..session import ensure_checkpoint_dir, output_path
 from ..sources import sinks
 from ..sources.readers import input_fingerprint
 from .config import DEFAULT_CONFIG, RunConfig
-from .features import FEATURE_COLUMNS, feature_frame, stored_clean
+from .features import FEATURE_COLUMNS, stored_features
 
 KEY = ("year", "round", "driverId")
 LEARNED = ("logistic", "boosted")
@@ -87,7 +87,7 @@ def load_run(spark: SparkSession, path: str, config: RunConfig) -> TrainedRun:
 
 def fit_run(spark: SparkSession, data_dir: str, config: RunConfig, path: str, fingerprint: str) -> TrainedRun:
     ensure_checkpoint_dir(spark)
-    feats = feature_frame(stored_clean(spark, data_dir), config)
+    feats = stored_features(spark, data_dir, config)
     feats = sinks.write_and_read(spark, feats.select(*FEATURE_COLUMNS, *CONTEXT_COLUMNS),
                                  posixpath.join(path, "features"))
     vocabulary = build_vocabulary(feats, numeric=config.numeric_features())
