@@ -20,9 +20,12 @@ class RunConfig:
 
     ``boosted_trees`` and the other boosting settings follow the published
     configuration: 600 trees of depth 5, learning rate 0.05, row and feature
-    sampling 0.8.  ``boosted_partitions`` fixes how training rows are laid out
-    for the boosting fit, so one seed gives one model whatever the input
-    partitioning or the session's shuffle settings.
+    sampling 0.8.  The boosting fit lays training rows out in a partition
+    count derived from the data alone (``boosted_rows_per_partition`` rows
+    each, at least ``boosted_min_partitions``; ``boosted_partitions`` fixes
+    it), so one seed gives one model whatever the input partitioning or the
+    session's shuffle settings, and the fit's parallelism grows with the
+    training rows.
     """
 
     splits: SeasonSplits = DEFAULT_SPLITS
@@ -37,7 +40,9 @@ class RunConfig:
     boosted_subsample: float = 0.8
     boosted_feature_fraction: float = 0.8
     boosted_bins: int = 256
-    boosted_partitions: int = 16
+    boosted_partitions: int | None = None
+    boosted_rows_per_partition: int = 50_000
+    boosted_min_partitions: int = 8
     logistic_c: float = 1.0
     logistic_max_iter: int = 2000
     logistic_tol: float = 1e-10
@@ -54,6 +59,12 @@ class RunConfig:
             cols += list(RATE_FORM)
         return tuple(cols)
 
+    def boosting_partitions(self, training_rows: int) -> int:
+        if self.boosted_partitions:
+            return self.boosted_partitions
+        wanted = -(-training_rows // self.boosted_rows_per_partition)
+        return max(self.boosted_min_partitions, wanted)
+
     def tag(self) -> str:
         """Short name of the settings that change what a model learns."""
         bounds = ",".join(f"{name}:{lo}:{hi}" for name, (lo, hi) in self.splits.items())

@@ -105,7 +105,7 @@ def fit_run(spark: SparkSession, data_dir: str, config: RunConfig, path: str, fi
         boosted = pool.submit(models.fit_boosted, train, vocabulary, counts, KEY, config.boosted_trees,
                               config.boosted_depth, config.boosted_step, config.boosted_subsample,
                               config.boosted_feature_fraction, config.boosted_bins, config.seed,
-                              config.boosted_partitions)
+                              config.boosting_partitions(counts.total))
         fitted = {"logistic": logistic.result(), "boosted": boosted.result()}
     held_out = feats.where(F.col("split").isin("validation", "test")).select(
         *FEATURE_COLUMNS, *CONTEXT_COLUMNS)
