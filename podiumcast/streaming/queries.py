@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans import rule_reports as rr
 from ..plans.scoring import SCORED_COLUMNS, score_rows
 from ..plans.training import training_run
 from ..sources.schemas import ENTRY_COLUMNS
@@ -84,3 +85,9 @@ def stream_score_entries(spark: SparkSession, data_dir: str, source: str | None
                source, files_per_batch, scorer)
     lo, hi = run.config.splits.test
     return spark.read.parquet(job.path("scores")).where(F.col("year").between(lo, hi)).select(*SCORED_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the two split tables, over the raw tables: what
+# the streams must hold once every result has arrived.
+STREAM_SPLIT_COUNTS_SQL = f"SELECT split, n, positives FROM ({rr.SPLIT_SUMMARY_SQL}) AS summary"
+STREAM_GRID_RULE_METRICS_SQL = rr.GRID_RULE_BY_SPLIT_SQL
