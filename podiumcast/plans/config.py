@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 from ..functions.columns import DEFAULT_SPLITS, SeasonSplits
 from ..operators.history import HistoryPlan
@@ -26,6 +26,9 @@ class RunConfig:
     it), so one seed gives one model whatever the input partitioning or the
     session's shuffle settings, and the fit's parallelism grows with the
     training rows.
+
+    ``models`` names the models a run fits; without ``calibrate`` only raw
+    scores are kept, and without ``tune`` every threshold is 0.5.
     """
 
     splits: SeasonSplits = DEFAULT_SPLITS
@@ -47,6 +50,9 @@ class RunConfig:
     logistic_max_iter: int = 2000
     logistic_tol: float = 1e-10
     seed: int = 42
+    models: tuple[str, ...] = ("logistic", "boosted")
+    calibrate: bool = True
+    tune: bool = True
     history: HistoryPlan = field(default_factory=HistoryPlan)
 
     def numeric_features(self) -> tuple[str, ...]:
@@ -65,13 +71,20 @@ class RunConfig:
         wanted = -(-training_rows // self.boosted_rows_per_partition)
         return max(self.boosted_min_partitions, wanted)
 
-    def tag(self) -> str:
-        """Short name of the settings that change what a model learns."""
-        bounds = ",".join(f"{name}:{lo}:{hi}" for name, (lo, hi) in self.splits.items())
-        parts = [f"w{self.window}", f"p{int(self.include_points)}", f"r{int(self.include_rates)}",
-                 f"x{int(self.exclude_same_event)}", f"t{self.boosted_trees}", f"s{self.seed}",
-                 hashlib.sha1(bounds.encode("utf-8")).hexdigest()[:8]]
-        return "-".join(parts)
+    def feature_tag(self) -> str:
+        """Short name of the settings that change the feature table."""
+        return f"w{self.window}-x{int(self.exclude_same_event)}-{_digest(tuple(self.splits.items()))}"
+
+    def model_tag(self, model: str) -> str:
+        """Short name of every setting that changes what ``model`` learns or how
+        its scores are calibrated and thresholded."""
+        used = [(f.name, getattr(self, f.name)) for f in fields(self)
+                if f.name.startswith(f"{model}_") or f.name in ("seed", "calibrate", "tune")]
+        return f"{self.feature_tag()}-{_digest((self.numeric_features(), used))}"
+
+
+def _digest(settings: object) -> str:
+    return hashlib.sha1(repr(settings).encode("utf-8")).hexdigest()[:12]
 
 
 DEFAULT_CONFIG = RunConfig()

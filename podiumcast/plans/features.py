@@ -31,6 +31,11 @@ def entry_frame(tables: RaceTables) -> DataFrame:
     return entries.build_entries(tables)
 
 
+def kept_rows(tables: RaceTables) -> DataFrame:
+    """The entry that deduplication keeps for each key, with how many it had."""
+    return dedupe.dedupe_entries(dedupe.drop_null_keys(entry_frame(tables)), group_rows=GROUP_ROWS)
+
+
 def clean_frame_with_report(tables: RaceTables, validate: bool = True
                             ) -> tuple[DataFrame, dedupe.CleanReport | None]:
     """Deduplicated entries, checkpointed and (by default) validated, with
@@ -39,7 +44,7 @@ def clean_frame_with_report(tables: RaceTables, validate: bool = True
     Raises :class:`~podiumcast.operators.dedupe.ValidationError` when a kept
     row has a null key or a key repeats.
     """
-    kept = dedupe.dedupe_entries(dedupe.drop_null_keys(entry_frame(tables)), group_rows=GROUP_ROWS)
+    kept = kept_rows(tables)
     ensure_checkpoint_dir(kept.sparkSession)
     kept = kept.checkpoint(eager=True)
     report = dedupe.validate_clean(kept, group_rows=GROUP_ROWS) if validate else None
@@ -85,7 +90,7 @@ def load_tables(spark: SparkSession, data_dir: str) -> RaceTables:
 
 
 def write_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the entry table and write it (replacing any earlier run)."""
+    """Build the entry table and write it as a new version."""
     tables = load_tables(spark, data_dir)
     path = output_path(spark, data_dir, "entries")
     return sinks.write_and_read(spark, entry_frame(tables), path)
@@ -96,14 +101,16 @@ def clean_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def write_clean_entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dedupe.CleanReport]:
-    """Validate and write the clean entry table, marked with the input files
-    it was built from; nothing is written if validation fails."""
+    """Write the clean entry table, validate it and publish it for the input
+    files it was built from; a table that fails is never published."""
     fingerprint = input_fingerprint(spark, data_dir)
-    clean, report = clean_frame_with_report(load_tables(spark, data_dir))
     path = clean_path(spark, data_dir)
-    stored = sinks.write_and_read(spark, clean, path)
-    sinks.write_marker(spark, path, fingerprint, {"entry_rows": report.entry_rows})
-    return stored, report
+    folder = sinks.new_version(path)
+    kept_rows(load_tables(spark, data_dir)).write.parquet(folder)
+    kept = spark.read.parquet(folder)
+    report = dedupe.validate_clean(kept, group_rows=GROUP_ROWS)
+    sinks.publish(spark, path, folder, fingerprint, {"entry_rows": report.entry_rows})
+    return kept.drop(GROUP_ROWS), report
 
 
 def stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,10 +121,9 @@ def stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     written from the same input files (same paths, sizes and modification
     times), and built, validated and written otherwise.
     """
-    path = clean_path(spark, data_dir)
-    marker = sinks.read_marker(spark, path)
-    if marker is not None and marker["fingerprint"] == input_fingerprint(spark, data_dir):
-        return spark.read.schema(entry_schema()).parquet(path)
+    stored = sinks.published(spark, clean_path(spark, data_dir), input_fingerprint(spark, data_dir))
+    if stored:
+        return spark.read.schema(entry_schema()).parquet(stored["folder"])
     table, _ = write_clean_entries(spark, data_dir)
     return table
 
@@ -126,19 +132,20 @@ STORED_FEATURE_COLUMNS = (*FEATURE_COLUMNS, "name", "qpos", "masked")
 
 
 def features_path(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_CONFIG) -> str:
-    return output_path(spark, data_dir, f"features-{config.tag()}")
+    return output_path(spark, data_dir, f"features-{config.feature_tag()}")
 
 
 def write_feature_table(spark: SparkSession, data_dir: str,
                         config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Build the feature table of every clean entry (with the race context
-    scoring shows) and write it, marked with the input files it came from."""
+    scoring shows), write it and publish it for the input files it came from."""
     fingerprint = input_fingerprint(spark, data_dir)
     feats = feature_frame(stored_clean(spark, data_dir), config).select(*STORED_FEATURE_COLUMNS)
     path = features_path(spark, data_dir, config)
-    stored = sinks.write_and_read(spark, feats, path)
-    sinks.write_marker(spark, path, fingerprint, {"tag": config.tag()})
-    return stored
+    folder = sinks.new_version(path)
+    feats.write.parquet(folder)
+    sinks.publish(spark, path, folder, fingerprint)
+    return spark.read.parquet(folder)
 
 
 def stored_features(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -146,10 +153,9 @@ def stored_features(spark: SparkSession, data_dir: str, config: RunConfig = DEFA
     when it was written from the same input files, else built and written.
     Jobs that read features share this one materialised table, so the
     history windows run once per input."""
-    path = features_path(spark, data_dir, config)
-    marker = sinks.read_marker(spark, path)
-    if marker is not None and marker["fingerprint"] == input_fingerprint(spark, data_dir):
-        return spark.read.parquet(path).select(*STORED_FEATURE_COLUMNS)
+    stored = sinks.published(spark, features_path(spark, data_dir, config), input_fingerprint(spark, data_dir))
+    if stored:
+        return spark.read.parquet(stored["folder"]).select(*STORED_FEATURE_COLUMNS)
     return write_feature_table(spark, data_dir, config)
 
 

@@ -9,7 +9,6 @@ settings, however many reports are asked of them.
 
 from __future__ import annotations
 
-import posixpath
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -17,13 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import SPLIT_NAMES
-from ..operators import encoding, metrics, models
+from ..operators import calibration, encoding, metrics, models
 from ..session import output_path
 from ..sources import sinks
 from .config import DEFAULT_CONFIG, RunConfig
 from .features import labelled, stored_clean, stored_features
 from .rule_reports import METRIC_NAMES, best_threshold, group_report, rule_rows
-from .training import KEY, MODEL_NAMES, TrainedRun, read_model_meta, training_run
+from .training import KEY, MODEL_NAMES, TrainedRun, training_run
 
 LEARNED_METRICS = (*METRIC_NAMES, "threshold", "f1_at_opt")
 
@@ -76,14 +75,14 @@ def align_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # Model reports ------------------------------------------------------------
 
 
-def _run(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_CONFIG) -> TrainedRun:
-    return training_run(spark, data_dir, config)
+def _run(spark: SparkSession, data_dir: str, *models: str) -> TrainedRun:
+    return training_run(spark, data_dir, models=models or None)
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the class-balanced, L2-regularised logistic model on scaled inputs."""
-    run = _run(spark, data_dir)
-    coefs = models.logistic_coefficients(run.load_model("logistic"), run.vocabulary)
+    run = _run(spark, data_dir, "logistic")
+    coefs = models.logistic_coefficients(run.load_model("logistic"), run.vocabulary("logistic"))
     return spark.createDataFrame(coefs, "feature string, coefficient double")
 
 
@@ -93,12 +92,12 @@ def _model_scores(run: TrainedRun, model: str) -> DataFrame:
 
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-three probabilities of the logistic model for validation and test entries."""
-    return _model_scores(_run(spark, data_dir), "logistic")
+    return _model_scores(_run(spark, data_dir, "logistic"), "logistic")
 
 
 def boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-three probabilities of the boosted trees for validation and test entries."""
-    return _model_scores(_run(spark, data_dir), "boosted")
+    return _model_scores(_run(spark, data_dir, "boosted"), "boosted")
 
 
 def importance_table(spark: SparkSession, run: TrainedRun, top: int = 50) -> DataFrame:
@@ -109,15 +108,16 @@ def importance_table(spark: SparkSession, run: TrainedRun, top: int = 50) -> Dat
     multiplied by the node's weighted row count to give the total decrease the
     split achieved, and averaged over the nodes that split on the feature.
     """
-    pipeline = posixpath.join(run.model_path("boosted"), "pipeline")
+    pipeline = run.models["boosted"].part("pipeline")
+    vocabulary = run.vocabulary("boosted")
     nodes = spark.read.parquet(posixpath.join(pipeline, "stages", "*GBTClassifier*", "data"))
     split_nodes = nodes.where(F.col("nodeData.leftChild") >= 0).select(
         F.col("nodeData.split.featureIndex").alias("index"),
         (F.col("nodeData.gain") * F.col("nodeData.impurityStats")[0]).alias("gain"),
     )
     gains = split_nodes.groupBy("index").agg(F.avg("gain").alias("gain"))
-    names = spark.createDataFrame(list(enumerate(run.vocabulary.names)), "index int, feature string")
-    imp = models.normalised_importances(run.load_model("boosted"), run.vocabulary)
+    names = spark.createDataFrame(list(enumerate(vocabulary.names)), "index int, feature string")
+    imp = models.normalised_importances(run.load_model("boosted"), vocabulary)
     imp_df = spark.createDataFrame(list(imp.items()) or [("", 0.0)], "feature string, importance double")
     table = gains.join(names, "index").join(imp_df, "feature", "left").select(
         "feature", "gain", F.coalesce("importance", F.lit(0.0)).alias("importance"))
@@ -134,31 +134,49 @@ def _rank_window():
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty features with the highest mean split gain in the boosted model, written out."""
-    run = _run(spark, data_dir)
-    table = importance_table(spark, run)
-    return sinks.write_and_read(spark, table, posixpath.join(run.path, "reports", "importance")).orderBy("rank")
+    table = importance_table(spark, _run(spark, data_dir, "boosted"))
+    return sinks.write_and_read(spark, table, report_path(spark, data_dir, "importance")).orderBy("rank")
 
 
 def model_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload each stored model in a new session and rescore the test rows."""
+    """Reload each stored model in a new session and rescore the test rows.
+
+    Raises :class:`StoreMismatchError` when the reloaded feature order differs
+    from the one the features give, or when the reloaded calibrator and
+    threshold don't turn the raw scores into the stored calibrated ones.
+    """
     run = _run(spark, data_dir)
+    expected = _vocabulary_of(run.features)
     fresh = spark.newSession()
-    stored_vocab = encoding.Vocabulary.from_frame(fresh.read.parquet(posixpath.join(run.path, "vocabulary")))
-    if stored_vocab != run.vocabulary:
-        raise StoreMismatchError("reloaded feature order differs from the run's")
-    test = fresh.read.parquet(posixpath.join(run.path, "features")).where(F.col("split") == "test")
     parts = []
-    for name in ("logistic", "boosted"):
-        meta = read_model_meta(fresh, run, name)
-        if meta["raw_threshold"] != run.thresholds[name] or \
-                meta["calibrated_threshold"] != run.thresholds[f"{name}_calibrated"]:
-            raise StoreMismatchError(f"reloaded threshold of {name} differs")
-        reloaded = models.positive_probability(run.load_model(name), test, "score_after")
-        before = run.scores.where((F.col("model") == name) & (F.col("split") == "test")).select(
+    for name in run.models:
+        reloaded = _run(fresh, data_dir, name)
+        if reloaded.vocabulary(name, fresh) != expected:
+            raise StoreMismatchError(f"reloaded feature order of {name} differs from the features'")
+        if reloaded.thresholds != run.models[name].thresholds:
+            raise StoreMismatchError(f"reloaded thresholds of {name} differ")
+        check_calibrator(run.scores, reloaded.load_calibrator(name), name)
+        test = reloaded.features.where(F.col("split") == "test")
+        after = models.positive_probability(reloaded.load_model(name), test, "score_after").select(*KEY, "score_after")
+        before = reloaded.scores.where((F.col("model") == name) & (F.col("split") == "test")).select(
             *KEY, F.col("score").alias("score_before"))
-        parts.append(before.join(reloaded.select(*KEY, "score_after"), list(KEY), "inner")
-                     .select(F.lit(name).alias("model"), *KEY, "score_before", "score_after"))
-    return parts[0].unionByName(parts[1])
+        folder = sinks.new_version(report_path(spark, data_dir, "round_trip"))
+        before.join(after, list(KEY)).select(F.lit(name).alias("model"), *KEY, "score_before", "score_after").write.parquet(folder)
+        parts.append(folder)
+    return spark.read.parquet(*parts)
+
+
+def check_calibrator(scores: DataFrame, calibrator, model: str) -> None:
+    """Raise unless ``calibrator`` gives the stored calibrated scores of ``model``."""
+    raw = scores.where(F.col("model") == model).select(*KEY, "score")
+    stored = scores.where(F.col("model") == f"{model}_calibrated").select(*KEY, F.col("score").alias("stored"))
+    again = calibration.apply_isotonic(calibrator, raw, "score", "again").select(*KEY, "again")
+    if not again.join(stored, list(KEY)).where(F.abs(F.col("again") - F.col("stored")) > 1e-12).isEmpty():
+        raise StoreMismatchError(f"the reloaded calibrator of {model} differs")
+
+
+def report_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    return output_path(spark, data_dir, "reports", name)
 
 
 def _threshold_of_model(thresholds: dict[str, float]) -> Column:
@@ -257,17 +275,20 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, config: RunConfig = D
     learned_long = _long(learned_metrics(run), ["model", "split"], LEARNED_METRICS)
     table = grid_long.unionByName(learned_long)
 
-    reports = posixpath.join(run.path, "reports")
     test = run.test_scores()
-    sinks.write_parquet(metrics.threshold_sweep(test, ["model"]), posixpath.join(reports, "threshold_sweeps"))
-    sinks.write_parquet(group_report(test, "circuitId", "score", config.min_group_rows, ("model",)),
-                        posixpath.join(reports, "by_circuit"))
-    sinks.write_parquet(metrics.evaluate(test, ["model", "year"]), posixpath.join(reports, "by_season"))
-    sinks.write_parquet(importance_table(spark, run), posixpath.join(reports, "importance"))
+    reports = {
+        "threshold_sweeps": metrics.threshold_sweep(test, ["model"]),
+        "by_circuit": group_report(test, "circuitId", "score", config.min_group_rows, ("model",)),
+        "by_season": metrics.evaluate(test, ["model", "year"]),
+    }
+    if "boosted" in run.models:
+        reports["importance"] = importance_table(spark, run)
+    for name, report in reports.items():
+        sinks.write_and_read(spark, report, report_path(spark, data_dir, name))
     years = run.features.where(F.col("split").isNotNull()).groupBy("split").agg(
         F.min("year").alias("first_year"), F.max("year").alias("last_year"))
     ranges = _long(years.withColumn("model", F.lit("data")), ["model", "split"], ("first_year", "last_year"))
-    sinks.write_json_lines(table.unionByName(ranges).coalesce(1), posixpath.join(reports, "metrics.json"))
+    sinks.write_json_lines(table.unionByName(ranges).coalesce(1), report_path(spark, data_dir, "metrics.json"))
     return _model_order(table, "split", "metric")
 
 
@@ -302,7 +323,3 @@ def ablation_metrics(spark: SparkSession, data_dir: str, config: RunConfig = DEF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def metrics_path(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_CONFIG) -> str:
-    return output_path(spark, data_dir, "runs", config.tag(), "reports", "metrics.json")

@@ -253,8 +253,7 @@ def rule_metric_rows(rows: DataFrame) -> DataFrame:
 def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rules' metrics per split and each split's season range, written as JSON lines."""
     out = rule_metric_rows(split_rows(spark, data_dir))
-    path = output_path(spark, data_dir, "reports", "rule_metrics.json")
-    sinks.write_json_lines(out.coalesce(1), path)
+    path = sinks.write_json_lines(out.coalesce(1), output_path(spark, data_dir, "reports", "rule_metrics.json"))
     back = spark.read.schema("model string, split string, metric string, value double").json(path)
     return back.orderBy("model", "split", "metric")
 

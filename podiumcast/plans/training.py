@@ -1,20 +1,20 @@
 """The training run: features, split, logistic and boosted models, isotonic
 calibration and threshold tuning, stored together as one run.
 
-A run is stored under the output store in its own folder, named from the
-settings that change what it learns.  It holds the feature table, the
-vocabulary (the frozen feature order), each model as a ``PipelineModel`` with
-its calibrator and tuned threshold, and one scores table with the raw and
-calibrated validation and test scores of every model.  All model reports read
-that scores table, so a run is fitted once and reported on many times.
-
-A stored run records a fingerprint of its input files (paths, sizes and
-modification times); when the inputs change, the run is fitted again.
+Each model is stored by itself, under a name made of every setting that changes
+what it learns: the vocabulary (the frozen feature order), the fitted
+``PipelineModel``, its calibrator and tuned thresholds, and its raw and
+calibrated validation and test scores.  Model reports read those scores, so a
+model is fitted once and reported on many times.
+
+A stored model is published with a fingerprint of its input files (paths, sizes
+and modification times); when the inputs change, it is fitted again.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -23,125 +23,127 @@ from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import calibration, metrics, models
+from ..operators import calibration, metrics
+from ..operators import models as fitting
 from ..operators.encoding import Vocabulary, build_vocabulary, feature_scales
 from ..session import ensure_checkpoint_dir, output_path
 from ..sources import sinks
 from ..sources.readers import input_fingerprint
 from .config import DEFAULT_CONFIG, RunConfig
-from .features import FEATURE_COLUMNS, stored_features
+from .features import stored_features
 
 KEY = ("year", "round", "driverId")
 LEARNED = ("logistic", "boosted")
 MODEL_NAMES = ("logistic", "logistic_calibrated", "boosted", "boosted_calibrated")
-CONTEXT_COLUMNS = ("name", "qpos")
 SCORE_COLUMNS = ("model", "split", "year", "round", "driverId", "raceId", "circuitId", "label", "score")
 
 
-def run_path(spark: SparkSession, data_dir: str, config: RunConfig) -> str:
-    return output_path(spark, data_dir, "runs", config.tag())
+@dataclass(frozen=True)
+class StoredModel:
+    """One fitted model with its vocabulary, calibrator, thresholds and held-out scores."""
+
+    folder: str
+    thresholds: dict[str, float]
+
+    def part(self, name: str) -> str:
+        return posixpath.join(self.folder, name)
 
 
 @dataclass
 class TrainedRun:
-    """A fitted and stored run."""
+    """The fitted and stored models of one configuration."""
 
-    path: str
+    spark: SparkSession
     features: DataFrame
-    vocabulary: Vocabulary
-    scores: DataFrame
-    thresholds: dict[str, float]
+    models: dict[str, StoredModel]
     config: RunConfig
 
-    def model_path(self, model: str) -> str:
-        return posixpath.join(self.path, "models", model)
+    @property
+    def thresholds(self) -> dict[str, float]:
+        return {variant: t for stored in self.models.values() for variant, t in stored.thresholds.items()}
+
+    @property
+    def scores(self) -> DataFrame:
+        """Raw and calibrated validation and test scores of every model."""
+        return self.spark.read.parquet(*[stored.part("scores") for stored in self.models.values()])
+
+    def vocabulary(self, model: str, spark: SparkSession | None = None) -> Vocabulary:
+        return Vocabulary.from_frame((spark or self.spark).read.parquet(self.models[model].part("vocabulary")))
 
     def load_model(self, model: str) -> PipelineModel:
-        return PipelineModel.load(posixpath.join(self.model_path(model), "pipeline"))
+        return PipelineModel.load(self.models[model].part("pipeline"))
 
     def load_calibrator(self, model: str) -> IsotonicRegressionModel:
-        return IsotonicRegressionModel.load(posixpath.join(self.model_path(model), "calibrator"))
+        return IsotonicRegressionModel.load(self.models[model].part("calibrator"))
 
     def test_scores(self) -> DataFrame:
         return self.scores.where(F.col("split") == "test")
 
 
 def training_run(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_CONFIG,
-                 refit: bool = False) -> TrainedRun:
-    """The stored run for these inputs and settings, fitting it if needed."""
-    path = run_path(spark, data_dir, config)
-    fingerprint = input_fingerprint(spark, data_dir)
-    marker = None if refit else sinks.read_marker(spark, path)
-    if marker and marker["fingerprint"] == fingerprint:
-        return load_run(spark, path, config)
-    return fit_run(spark, data_dir, config, path, fingerprint)
-
-
-def load_run(spark: SparkSession, path: str, config: RunConfig) -> TrainedRun:
-    info = sinks.read_marker(spark, path)["info"]
-    features = spark.read.parquet(posixpath.join(path, "features"))
-    vocabulary = Vocabulary.from_frame(spark.read.parquet(posixpath.join(path, "vocabulary")))
-    scores = spark.read.parquet(posixpath.join(path, "scores"))
-    return TrainedRun(path, features, vocabulary, scores, dict(info["thresholds"]), config)
+                 models: Sequence[str] | None = None) -> TrainedRun:
+    """The stored models for these inputs and settings; those missing are fitted.
 
-
-def fit_run(spark: SparkSession, data_dir: str, config: RunConfig, path: str, fingerprint: str) -> TrainedRun:
-    ensure_checkpoint_dir(spark)
+    ``models`` restricts the run to the models a job needs, so that one which
+    reads the logistic model never waits for the boosted fit.
+    """
+    wanted = models or config.models
+    fingerprint = input_fingerprint(spark, data_dir)
     feats = stored_features(spark, data_dir, config)
-    feats = sinks.write_and_read(spark, feats.select(*FEATURE_COLUMNS, *CONTEXT_COLUMNS),
-                                 posixpath.join(path, "features"))
+    # The fits are independent: submitted from threads of their own, their
+    # Spark jobs share the cluster instead of waiting on each other.
+    with ThreadPoolExecutor(max_workers=len(wanted), thread_name_prefix="fit") as pool:
+        jobs = {m: pool.submit(stored_model, spark, data_dir, feats, config, m, fingerprint) for m in wanted}
+        return TrainedRun(spark, feats, {m: job.result() for m, job in jobs.items()}, config)
+
+
+def stored_model(spark: SparkSession, data_dir: str, feats: DataFrame, config: RunConfig, model: str,
+                 fingerprint: str) -> StoredModel:
+    path = output_path(spark, data_dir, "models", f"{model}-{config.model_tag(model)}")
+    found = sinks.published(spark, path, fingerprint)
+    if found is None:
+        folder = sinks.new_version(path)
+        thresholds = fit_and_store(spark, feats, config, model, folder)
+        sinks.publish(spark, path, folder, fingerprint, thresholds)
+        return StoredModel(folder, thresholds)
+    return StoredModel(found["folder"], found["info"])
+
+
+def fit_model(spark: SparkSession, train: DataFrame, vocabulary: Vocabulary, config: RunConfig,
+              model: str) -> PipelineModel:
+    counts = fitting.class_counts(train)
+    if model == "boosted":
+        return fitting.fit_boosted(train, vocabulary, counts, KEY, config.boosted_trees, config.boosted_depth,
+                                   config.boosted_step, config.boosted_subsample, config.boosted_feature_fraction,
+                                   config.boosted_bins, config.seed, config.boosting_partitions(counts.total))
+    scales = feature_scales(train, vocabulary, vocabulary.to_frame(spark), KEY)
+    return fitting.fit_logistic(train, vocabulary, {r["feature"]: float(r["scale"]) for r in scales.collect()}, counts,
+                                config.logistic_c, config.logistic_max_iter, config.logistic_tol)
+
+
+def fit_and_store(spark: SparkSession, feats: DataFrame, config: RunConfig, model: str, folder: str) -> dict[str, float]:
+    """Fit one model, store it with all that scoring needs, and return its thresholds."""
+    ensure_checkpoint_dir(spark)
     vocabulary = build_vocabulary(feats, numeric=config.numeric_features())
-    vocab_df = sinks.write_and_read(spark, vocabulary.to_frame(spark), posixpath.join(path, "vocabulary"))
-
-    train = feats.where(F.col("split") == "train")
-    counts = models.class_counts(train)
-    scales = {r["feature"]: float(r["scale"]) for r in feature_scales(train, vocabulary, vocab_df, KEY).collect()}
-
-    # The two fits are independent: submitting them from two threads lets
-    # their Spark jobs share the cluster instead of waiting on each other.
-    with ThreadPoolExecutor(max_workers=2, thread_name_prefix="fit") as pool:
-        logistic = pool.submit(models.fit_logistic, train, vocabulary, scales, counts, config.logistic_c,
-                               config.logistic_max_iter, config.logistic_tol)
-        boosted = pool.submit(models.fit_boosted, train, vocabulary, counts, KEY, config.boosted_trees,
-                              config.boosted_depth, config.boosted_step, config.boosted_subsample,
-                              config.boosted_feature_fraction, config.boosted_bins, config.seed,
-                              config.boosting_partitions(counts.total))
-        fitted = {"logistic": logistic.result(), "boosted": boosted.result()}
-    held_out = feats.where(F.col("split").isin("validation", "test")).select(
-        *FEATURE_COLUMNS, *CONTEXT_COLUMNS)
-
-    score_parts = []
-    thresholds: dict[str, float] = {}
-    for name, model in fitted.items():
-        model.write().overwrite().save(posixpath.join(path, "models", name, "pipeline"))
-        raw = models.positive_probability(model, held_out)
-        raw = sinks.write_and_read(spark, raw, posixpath.join(path, "raw_scores", name))
+    vocabulary.to_frame(spark).write.parquet(posixpath.join(folder, "vocabulary"))
+    fitted = fit_model(spark, feats.where(F.col("split") == "train"), vocabulary, config, model)
+    fitted.save(posixpath.join(folder, "pipeline"))
+
+    held_out = feats.where(F.col("split").isin("validation", "test"))
+    raw = sinks.write_and_read(spark, fitting.positive_probability(fitted, held_out), posixpath.join(folder, "raw_scores"))
+    variants = {model: raw}
+    if config.calibrate:
         calibrator = calibration.fit_isotonic(raw.where(F.col("split") == "validation"), "score", "label")
-        calibrator.write().overwrite().save(posixpath.join(path, "models", name, "calibrator"))
-        cal = calibration.apply_isotonic(calibrator, raw, "score", "_cal").withColumn("score", F.col("_cal"))
-        for variant, frame in ((name, raw), (f"{name}_calibrated", cal)):
-            part = frame.select(F.lit(variant).alias("model"), *SCORE_COLUMNS[1:])
-            score_parts.append(part)
+        calibrator.save(posixpath.join(folder, "calibrator"))
+        variants[f"{model}_calibrated"] = calibration.apply_isotonic(calibrator, raw, "score", "_cal").withColumn(
+            "score", F.col("_cal"))
+    thresholds, scores = {}, None
+    for variant, frame in variants.items():
+        part = frame.select(F.lit(variant).alias("model"), *SCORE_COLUMNS[1:])
+        scores = part if scores is None else scores.unionByName(part)
+        thresholds[variant] = 0.5
+        if config.tune:
             curve = metrics.tune_threshold(part.where(F.col("split") == "validation"))
             thresholds[variant] = float(curve.where(F.col("best")).first()["threshold"])
-        _write_model_meta(spark, path, name, thresholds[name], thresholds[f"{name}_calibrated"])
-
-    scores = score_parts[0]
-    for part in score_parts[1:]:
-        scores = scores.unionByName(part)
-    scores = sinks.write_and_read(spark, scores, posixpath.join(path, "scores"))
-    sinks.write_marker(spark, path, fingerprint, {"thresholds": thresholds, "tag": config.tag()})
-    return TrainedRun(path, feats, vocabulary, scores, thresholds, config)
-
-
-def _write_model_meta(spark: SparkSession, path: str, model: str, raw_threshold: float,
-                      calibrated_threshold: float) -> None:
-    meta = spark.createDataFrame([(raw_threshold, calibrated_threshold)],
-                                 "raw_threshold double, calibrated_threshold double")
-    meta.coalesce(1).write.mode("overwrite").json(posixpath.join(path, "models", model, "threshold"))
-
-
-def read_model_meta(spark: SparkSession, run: TrainedRun, model: str) -> dict:
-    row = spark.read.schema("raw_threshold double, calibrated_threshold double").json(
-        posixpath.join(run.model_path(model), "threshold")).first()
-    return row.asDict()
+    scores.write.parquet(posixpath.join(folder, "scores"))
+    return thresholds

@@ -50,6 +50,11 @@ def _typed_text(field: T.StructField):
     if isinstance(field.dataType, T.StringType):
         return column.alias(field.name)
     number = F.when(column == F.lit("\\N"), F.lit(None)).otherwise(F.trim(column))
+    if isinstance(field.dataType, T.IntegralType):
+        # Writers turn whole numbers into 3.0 once a column has gaps; a decimal
+        # keeps 64-bit ids exact.
+        exact = number.try_cast("decimal(38,6)")
+        number = F.when(exact == F.floor(exact), exact)
     return number.try_cast(field.dataType).alias(field.name)
 
 

@@ -1,50 +1,54 @@
 """Table sinks.
 
-Every job output is written with ``mode("overwrite")``, so a rerun after a
-stop replaces the table instead of appending to it.  Jobs return the table as
-read back from storage, which also cuts the lineage of what follows.
+Every write goes to a new folder that is never changed again, so a table that
+was read stays readable while the same job runs again, in this process or
+another.  A table that other jobs share is published once it is complete, and
+they look up the newest version built from their inputs.  Jobs return the table
+as read back from storage, which also cuts the lineage of what follows.  Old
+versions are left for the store's owner to expire.
 """
 
 from __future__ import annotations
 
 import json
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-MARKER = "_source"
+def new_version(path: str) -> str:
+    """A folder under ``path`` that no other write uses."""
+    return posixpath.join(path, f"v-{uuid.uuid4().hex}")
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``path`` and read it back."""
+    version = new_version(path)
+    df.write.parquet(version)
+    return spark.read.parquet(version).select(*df.columns)
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, path: str,
-                   partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as Parquet (replacing any previous table) and read it back."""
-    write_parquet(df, path, partition_by)
-    back = spark.read.parquet(path)
-    return back.select(*df.columns)
+def write_json_lines(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a new version of the JSON lines at ``path``; return its folder."""
+    version = new_version(path)
+    df.write.json(version)
+    return version
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").json(path)
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Headed UTF-8 CSV with no index column.
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a new version of the CSV table at ``path``, headed, in
+    UTF-8 and with no index column; return its folder.
 
     Null is written as an unquoted empty field and empty text as a quoted
     empty field, so the two stay apart on the way back.  Every other value is
     written as is; quotes are escaped by doubling, as in the source files.
     """
+    version = new_version(path)
     (
-        df.write.mode("overwrite")
+        df.write
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("quote", '"')
@@ -53,8 +57,9 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(version)
     )
+    return version
 
 
 # The CSV parser hands an unquoted empty field over as the reader's null
@@ -81,20 +86,28 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def write_marker(spark: SparkSession, table_path: str, fingerprint: str, info: dict | None = None) -> None:
-    """Record which inputs a stored table was built from, next to the table."""
-    marker = spark.createDataFrame([(fingerprint, json.dumps(info or {}, sort_keys=True))],
-                                   "fingerprint string, info string")
-    marker.coalesce(1).write.mode("overwrite").json(posixpath.join(table_path, MARKER))
+_PUBLISHED = "published"
+_MARKER = "fingerprint string, folder string, info string, written_at timestamp"
 
 
-def read_marker(spark: SparkSession, table_path: str) -> dict | None:
-    """The marker of a stored table, or None when there is none."""
+def publish(spark: SparkSession, path: str, folder: str, fingerprint: str, info: dict | None = None) -> None:
+    """Announce the finished version in ``folder`` as built from the inputs that
+    ``fingerprint`` names.  Each announcement is a small file of its own, so
+    jobs that publish at the same moment don't disturb one another."""
+    marker = spark.createDataFrame([(fingerprint, folder, json.dumps(info or {}, sort_keys=True))],
+                                   "fingerprint string, folder string, info string")
+    marker.withColumn("written_at", F.current_timestamp()).coalesce(1).write.json(
+        new_version(posixpath.join(path, _PUBLISHED)))
+
+
+def published(spark: SparkSession, path: str, fingerprint: str) -> dict | None:
+    """``folder`` and ``info`` of the newest version at ``path`` built from these
+    inputs, or None when there is none."""
     try:
-        rows = spark.read.schema("fingerprint string, info string").json(
-            posixpath.join(table_path, MARKER)).collect()
-    except AnalysisException:
-        return None
-    if not rows:
+        markers = spark.read.schema(_MARKER).option("recursiveFileLookup", True).json(posixpath.join(path, _PUBLISHED))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return {"fingerprint": rows[0]["fingerprint"], "info": json.loads(rows[0]["info"] or "{}")}
+    row = markers.where(F.col("fingerprint") == fingerprint).orderBy(F.col("written_at").desc(), "folder").first()
+    return None if row is None else {"folder": row["folder"], "info": json.loads(row["info"])}

@@ -76,7 +76,7 @@ def stream_grid_rule_metrics(spark: SparkSession, data_dir: str, source: str | N
 def stream_score_entries(spark: SparkSession, data_dir: str, source: str | None = None,
                          files_per_batch: int | None = None) -> DataFrame:
     """Stored-model scores of test-season entries, refreshed as their results arrive."""
-    run = training_run(spark, data_dir)
+    run = training_run(spark, data_dir, models=["boosted"])
 
     def scorer(features: DataFrame) -> DataFrame:
         return score_rows(spark, features, run).select(*SCORED_COLUMNS)

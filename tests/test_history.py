@@ -10,7 +10,7 @@ import pytest
 
 from podiumcast.functions.columns import nan_to_null
 from podiumcast.operators import history
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 ORDER = ("year", "round", "raceId", "driverId")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from podiumcast.plans import rule_reports as rr
-from conftest import assert_same_rows, duck_rows, spark_rows
+from row_checks import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
     (rr.grid_rule_by_split, rr.GRID_RULE_BY_SPLIT_SQL, ["split"]),

@@ -11,7 +11,7 @@ import pytest
 from podiumcast.sources import sinks
 from podiumcast.sources.readers import read_table
 from podiumcast.sources.schemas import RAW_TABLES, entry_schema
-from conftest import assert_same_rows, spark_rows
+from row_checks import assert_same_rows, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,6 @@ def test_csv_export_round_trip_keeps_nulls_and_empty_text(spark):
     second = dict(row, resultId=2, name=None, circuit_name="Ring", points=None)
     df = spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in (first, second)], schema)
     path = os.path.join(folder, "entries.csv")
-    sinks.write_csv(df, path)
+    path = sinks.write_csv(df, path)
     back = sinks.read_csv(spark, path, schema)
     assert_same_rows(spark_rows(back), spark_rows(df), ["resultId"])
