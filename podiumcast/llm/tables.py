@@ -12,6 +12,9 @@ from ..session import ensure_checkpoint_dir
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# Deletes a job's shuffle files once it has ended.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Words end at the six ASCII blanks only.
 BLANK_SEPARATED_WORD = r"[^\x20\x09-\x0D]+"
 
@@ -22,11 +25,18 @@ def working_table(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage in storage that every executor can read, so a lost
     executor costs no recomputation, and later joins know the table's true
-    size.  Like checkpoints, these folders expire with ``spark.checkpoint.dir``.
+    size.  Nothing reads the shuffles behind it again, so they are deleted at
+    once.  Like checkpoints, these folders expire with ``spark.checkpoint.dir``.
     """
-    path = posixpath.join(ensure_checkpoint_dir(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = posixpath.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ascii_lower(text: Column) -> Column:
