@@ -1,65 +1,42 @@
-"""Token ids of whole texts with a public tokenizer file.
-
-In byte-level BPE vocabularies of this kind a token never reaches over a blank
-that stands between two visible characters.  A text is therefore cut there, and
-the ids of each piece are remembered, since most pieces come again and again.
-"""
+"""Token ids of whole texts with a public byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 from functools import lru_cache
 
-from tokenizers import Tokenizer
-
-ID_TYPE = "<u4"
-MEMO_PIECES = 500_000
+import tiktoken
 
-_CUT = re.compile(r"(?<=\S) (?=\S)")
-_TWO_BLANKS = re.compile(r"\s\s|^\s|\s$")
+# How texts are split before byte pairs are merged: contractions, words,
+# numbers and signs with the blank before them, and blanks.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def default_tokenizer() -> str:
-    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
+    """The rank file of the English vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
-class TextEncoder(dict):
-    """Maps a text's pieces to their ids as little-endian unsigned 32-bit
-    integers, encoding a piece when it first comes up.
 
-    At most ``MEMO_PIECES`` pieces are kept; then the memory starts anew.
-    """
+def read_tokenizer(path: str) -> str:
+    """The rank file's content, which Spark sends to the executors with the job."""
+    with open(path, encoding="ascii") as file:
+        return file.read()
 
-    def __init__(self, tokenizer_json: str):
-        super().__init__()
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        # The names of control tokens are ordinary text inside a document.
-        self._tokenizer.encode_special_tokens = True
 
-    def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+class TextEncoder:
+    """Encodes texts to little-endian unsigned 32-bit ids.  The names of control
+    tokens are ordinary text inside a document."""
 
-    def __missing__(self, piece: str) -> bytes:
-        found = self[piece] = self._ids(" " + piece)
-        return found
+    def __init__(self, rank_file: str):
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, rank_file.splitlines())}
+        self._encoding = tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        if len(self) > MEMO_PIECES:
-            self.clear()
-        first, *rest = _CUT.split(text) if _TWO_BLANKS.search(text) else text.split(" ")
-        return self._ids(first) + b"".join(map(self.__getitem__, rest))
+        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
 
 
 @lru_cache(maxsize=2)
-def text_encoder(tokenizer_json: str) -> TextEncoder:
+def text_encoder(rank_file: str) -> TextEncoder:
     """One encoder for each vocabulary and Python worker."""
-    return TextEncoder(tokenizer_json)
-
-
-def read_tokenizer(path: str) -> str:
-    """The file's content, which Spark sends to the executors with the job."""
-    with open(path, encoding="utf-8") as file:
-        return file.read()
+    return TextEncoder(rank_file)
