@@ -1,21 +1,14 @@
 """Entry building: one typed row per race result with its race context.
 
-Join strategy.  ``circuits`` and ``constructors`` are fixed-size lookup
-tables (a few hundred rows whatever the data volume), so they are broadcast
-explicitly, but only after a bounded count shows they are under
-``BROADCAST_MAX_ROWS``; a larger table falls back to a plain join that
-adaptive execution plans from its runtime size.  ``races``, ``drivers`` and the best-qualifying table grow with the
-data; for those the plan states a plain equi-join and adaptive execution picks
-a broadcast only when the runtime size is under the session's broadcast
-threshold, falling back to a sort-merge join otherwise.  Qualifying is reduced
-to one row per (race, driver) before the join, with a map-side partial
-aggregate, so the join never multiplies result rows.
-
-Hot keys: the team with the most entries holds a large share of all rows, but
-its join is against the broadcast constructors table, so no task receives that
-team's rows through a shuffle here.  Should the team table ever exceed the
-bound, the sort-merge join it falls back to relies on adaptive execution's
-skew-join splitting, which the session enables.
+Join strategy.  Every lookup is stated as a plain equi-join: adaptive execution
+broadcasts a side once its size at run time is under the session's threshold and
+sorts and merges otherwise.  Qualifying is reduced to one row per (race, driver)
+before the join, with a map-side partial aggregate, so the join never multiplies
+result rows.
+
+Hot keys: the team with the most entries holds a large share of all rows.  The
+team table has one short row per team, so its join is broadcast; should it ever
+outgrow the threshold, adaptive execution splits the hot team's partition.
 """
 
 from __future__ import annotations
@@ -28,19 +21,6 @@ from ..sources.readers import RaceTables
 from ..sources.schemas import ENTRY_COLUMNS
 
 
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large the table turns out to be."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def typed_results(results: DataFrame) -> DataFrame:
     """Race results with a numeric ``position`` and no NaN points.
 
@@ -74,12 +54,12 @@ def best_qualifying(qualifying: DataFrame) -> DataFrame:
 
 def race_context(races: DataFrame, circuits: DataFrame) -> DataFrame:
     """Races with their circuit's name, location and country."""
-    circuit_cols = bounded_broadcast(circuits.select(
+    circuit_cols = circuits.select(
         "circuitId",
         F.col("name").alias("circuit_name"),
         "location",
         "country",
-    ))
+    )
     return races.select("raceId", "year", "round", "circuitId", "name", "date").join(
         circuit_cols, "circuitId", "left"
     )
@@ -99,8 +79,7 @@ def build_entries(tables: RaceTables) -> DataFrame:
     )
     quali = best_qualifying(tables.qualifying).select("raceId", "driverId", "qpos")
     drivers = tables.drivers.select("driverId", "driverRef", "code", "nationality")
-    teams = bounded_broadcast(tables.constructors.select(
-        "constructorId", F.col("name").alias("constructor_name")))
+    teams = tables.constructors.select("constructorId", F.col("name").alias("constructor_name"))
     entries = (
         results.join(race_context(tables.races, tables.circuits), "raceId", "inner")
         .join(quali, ["raceId", "driverId"], "left")
@@ -115,8 +94,8 @@ def unmatched_keys(tables: RaceTables) -> DataFrame:
     no row in its dimension table.  Null keys are not counted."""
     races = tables.races.select("raceId", "circuitId", F.lit(True).alias("_race_found"))
     drivers = tables.drivers.select("driverId", F.lit(True).alias("_driver_found"))
-    teams = bounded_broadcast(tables.constructors.select("constructorId", F.lit(True).alias("_team_found")))
-    circuits = bounded_broadcast(tables.circuits.select("circuitId", F.lit(True).alias("_circuit_found")))
+    teams = tables.constructors.select("constructorId", F.lit(True).alias("_team_found"))
+    circuits = tables.circuits.select("circuitId", F.lit(True).alias("_circuit_found"))
     flagged = (
         tables.race_results.select("raceId", "driverId", "constructorId")
         .join(races, "raceId", "left")

@@ -72,15 +72,15 @@ class RunConfig:
         return max(self.boosted_min_partitions, wanted)
 
     def feature_tag(self) -> str:
-        """Short name of the settings that change the feature table."""
-        return f"w{self.window}-x{int(self.exclude_same_event)}-{_digest(tuple(self.splits.items()))}"
+        """Short name of the settings that change the feature table's form columns."""
+        return f"w{self.window}-x{int(self.exclude_same_event)}"
 
     def model_tag(self, model: str) -> str:
         """Short name of every setting that changes what ``model`` learns or how
         its scores are calibrated and thresholded."""
         used = [(f.name, getattr(self, f.name)) for f in fields(self)
                 if f.name.startswith(f"{model}_") or f.name in ("seed", "calibrate", "tune")]
-        return f"{self.feature_tag()}-{_digest((self.numeric_features(), used))}"
+        return f"{self.feature_tag()}-{_digest((tuple(self.splits.items()), self.numeric_features(), used))}"
 
 
 def _digest(settings: object) -> str:

@@ -20,6 +20,8 @@ from .config import DEFAULT_CONFIG, RunConfig
 
 GROUP_ROWS = "_key_rows"
 
+HISTORY_INPUTS = ("raceId", "constructorId", "points", "label")
+
 FEATURE_COLUMNS = (
     "year", "round", "driverId", "raceId", "resultId", "constructorId", "split", "label", "grid",
     "qpos_filled", "driver_points_lN", "team_points_lN", "driver_podiumrate_lN", "team_podiumrate_lN",
@@ -67,9 +69,13 @@ def labelled(clean: DataFrame, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
 
 
 def history_frame(clean: DataFrame, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Labelled clean entries with raw form columns, positions and first-row flags."""
-    narrow = labelled(clean, config)
-    return history.form_history(narrow, config.window, config.history)
+    """Labelled clean entries with raw form columns, positions and first-row flags.
+
+    Only the numbers that the history needs pass through its shuffles; the other
+    columns are joined back by the entry key."""
+    rows = labelled(clean, config)
+    form = history.form_history(rows.select(*dedupe.ENTRY_KEY, *HISTORY_INPUTS), config.window, config.history)
+    return rows.join(form.drop(*HISTORY_INPUTS), list(dedupe.ENTRY_KEY))
 
 
 def feature_frame(clean: DataFrame, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -145,7 +151,13 @@ def write_feature_table(spark: SparkSession, data_dir: str,
     folder = sinks.new_version(path)
     feats.write.parquet(folder)
     sinks.publish(spark, path, folder, fingerprint)
-    return spark.read.parquet(folder)
+    return read_features(spark, folder, config)
+
+
+def read_features(spark: SparkSession, folder: str, config: RunConfig) -> DataFrame:
+    """A stored feature table, split as ``config`` says: no other column depends on the splits."""
+    return spark.read.parquet(folder).select(*STORED_FEATURE_COLUMNS).withColumn(
+        "split", season_split("year", config.splits))
 
 
 def stored_features(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -155,7 +167,7 @@ def stored_features(spark: SparkSession, data_dir: str, config: RunConfig = DEFA
     history windows run once per input."""
     stored = sinks.published(spark, features_path(spark, data_dir, config), input_fingerprint(spark, data_dir))
     if stored:
-        return spark.read.parquet(stored["folder"]).select(*STORED_FEATURE_COLUMNS)
+        return read_features(spark, stored["folder"], config)
     return write_feature_table(spark, data_dir, config)
 
 

@@ -9,21 +9,26 @@ settings, however many reports are asked of them.
 
 from __future__ import annotations
 
+import posixpath
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import SPLIT_NAMES
+from ..functions.columns import SPLIT_NAMES, SeasonSplits, grid_rule_score
 from ..operators import calibration, encoding, metrics, models
 from ..session import output_path
 from ..sources import sinks
 from .config import DEFAULT_CONFIG, RunConfig
 from .features import labelled, stored_clean, stored_features
-from .rule_reports import METRIC_NAMES, best_threshold, group_report, rule_rows
+from .rule_reports import METRIC_NAMES, best_threshold, group_report, require_all_splits, rule_rows
 from .training import KEY, MODEL_NAMES, TrainedRun, training_run
 
+# Runs that are fitted at the same time.
+FIT_THREADS = 3
+
 LEARNED_METRICS = (*METRIC_NAMES, "threshold", "f1_at_opt")
 
 
@@ -123,15 +128,10 @@ def importance_table(spark: SparkSession, run: TrainedRun, top: int = 50) -> Dat
         "feature", "gain", F.coalesce("importance", F.lit(0.0)).alias("importance"))
     top_rows = table.orderBy(F.col("gain").desc(), F.col("feature").asc()).limit(top)
     ranked = top_rows.withColumn(
-        "rank", F.row_number().over(_rank_window()).cast("int"))
+        "rank", F.row_number().over(Window.orderBy(F.col("gain").desc(), F.col("feature").asc())).cast("int"))
     return ranked.select("rank", "feature", "gain", "importance")
 
 
-def _rank_window():
-    from pyspark.sql import Window
-    return Window.orderBy(F.col("gain").desc(), F.col("feature").asc())
-
-
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty features with the highest mean split gain in the boosted model, written out."""
     table = importance_table(spark, _run(spark, data_dir, "boosted"))
@@ -221,6 +221,66 @@ def model_by_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_report(run.test_scores(), "circuitId", "score", run.config.min_group_rows, ("model",))
 
 
+def per_team_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-team test quality of each model, raw and calibrated (team names with 15+ entries)."""
+    run = _run(spark, data_dir)
+    teams = run.features.select(*KEY, "constructor_name")
+    return group_report(run.test_scores().join(teams, list(KEY)), "constructor_name", "score",
+                        run.config.min_group_rows, ("model",))
+
+
+def calibrator_knots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calibration map of each stored model: the ends of every block of
+    validation scores that share one calibrated value, with the rows up to there."""
+    run = _run(spark, data_dir)
+    parts = [stored_knots(run, name) for name in run.models]
+    return reduce(DataFrame.unionByName, parts).orderBy("model", "knot")
+
+
+def stored_knots(run: TrainedRun, model: str) -> DataFrame:
+    raw = run.scores.where((F.col("model") == model) & (F.col("split") == "validation"))
+    blocks = calibration.isotonic_knots(run.load_calibrator(model), raw).groupBy("calibrated").agg(
+        F.min("score").alias("low"), F.max("score").alias("high"),
+        F.min_by("n", "score").alias("at_low"), F.sum("n").alias("n"))
+    single = F.array(F.struct(F.col("low").alias("score"), F.col("n").alias("rows")))
+    double = F.array(F.struct(F.col("low").alias("score"), F.col("at_low").alias("rows")),
+                     F.struct(F.col("high").alias("score"), (F.col("n") - F.col("at_low")).alias("rows")))
+    knots = blocks.select("calibrated", F.inline(F.when(F.col("low") == F.col("high"), single).otherwise(double)))
+    return knots.select(F.lit(model).alias("model"), F.row_number().over(Window.orderBy("score")).alias("knot"),
+                        "score", "calibrated", "rows")
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str, first: int = 2019, last: int = 2023,
+                          config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Quality in each season from ``first`` to ``last`` of models that saw earlier seasons only.
+
+    Each season is predicted by a logistic model trained on the seasons up to
+    three before it, calibrated and tuned on the two in between, beside the grid rule.
+    """
+    stored_features(spark, data_dir, config)
+    with ThreadPoolExecutor(max_workers=FIT_THREADS, thread_name_prefix="season") as pool:
+        parts = list(pool.map(lambda season: season_backtest(spark, data_dir, season, config), range(first, last + 1)))
+    return reduce(DataFrame.unionByName, parts).orderBy("year", "model")
+
+
+def season_backtest(spark: SparkSession, data_dir: str, season: int, config: RunConfig) -> DataFrame:
+    """One season's rows of :func:`walk_forward_backtest`; fails when a split is empty."""
+    config = replace(config, splits=SeasonSplits((None, season - 3), (season - 2, season - 1), (season, season)))
+    rows = stored_features(spark, data_dir, config).where(F.col("split").isNotNull())
+    sizes = require_all_splits(rows.groupBy("split").count())
+    train_rows = sizes.where(F.col("split") == "train").first()["count"]
+    run = training_run(spark, data_dir, config, ("logistic",))
+    test, threshold = run.test_scores(), _threshold_of_model(run.thresholds)
+    learned = metrics.evaluate(test, ["model"]).join(
+        metrics.f1_at_threshold(test, threshold, ["model"]).select("model", F.col("f1").alias("f1_at_opt")), "model")
+    grid = metrics.evaluate(rows.where(F.col("split") == "test").select(
+        F.lit("grid_rule").alias("model"), "label", grid_rule_score("grid").alias("score")), ["model"])
+    result = learned.withColumn("threshold", threshold).unionByName(grid, allowMissingColumns=True)
+    return result.select(
+        F.lit(season).alias("year"), "model", F.lit(train_rows).cast("long").alias("train_rows"), "n", "positives", "pr_auc", "brier", "f1_at_05",
+        "threshold", "f1_at_opt")
+
+
 def model_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-season test quality of each model."""
     res = metrics.evaluate(_run(spark, data_dir).test_scores(), ["model", "year"])
@@ -292,8 +352,6 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, config: RunConfig = D
     return _model_order(table, "split", "metric")
 
 
-ABLATION_THREADS = 3
-
 ABLATIONS = {
     "full": {},
     "no_points": {"include_points": False},
@@ -310,7 +368,7 @@ def ablation_metrics(spark: SparkSession, data_dir: str, config: RunConfig = DEF
     # the cluster busy while each run's many small boosting jobs wait on the
     # scheduler.
     stored_clean(spark, data_dir)
-    with ThreadPoolExecutor(max_workers=ABLATION_THREADS, thread_name_prefix="ablation") as pool:
+    with ThreadPoolExecutor(max_workers=FIT_THREADS, thread_name_prefix="ablation") as pool:
         futures = {variant: pool.submit(training_run, spark, data_dir, replace(config, **changes))
                    for variant, changes in ABLATIONS.items()}
         runs = {variant: future.result() for variant, future in futures.items()}

@@ -23,6 +23,10 @@ from pyspark.sql import SparkSession
 STORE_CONF = "spark.podiumcast.store"
 
 
+class StoreSettingError(RuntimeError):
+    """A cluster session names no shared folder for the tables that jobs write."""
+
+
 def local_session(app_name: str = "podiumcast", cores: int | str = "*",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Start (or reuse) a local session configured the way the jobs expect.
@@ -62,11 +66,23 @@ def store_root(spark: SparkSession) -> str:
     if configured:
         return _qualify(configured)
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    if warehouse.startswith("file:"):
-        warehouse = warehouse[len("file:"):]
+    if not is_local(spark) and warehouse.removeprefix("file:") == os.path.abspath("spark-warehouse"):
+        raise StoreSettingError(
+            f"set {STORE_CONF} or spark.sql.warehouse.dir to a folder that every executor can reach")
     return posixpath.join(_qualify(warehouse), "podiumcast")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the executors share the Spark driver's process and disk."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whichever file system ``path`` names."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
 def dataset_tag(data_dir: str) -> str:
     """Stable short name for an input folder, used to separate its outputs."""
     norm = _qualify(data_dir).rstrip("/")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import path_exists
 from .schemas import RAW_TABLES, schema_of
 
 
@@ -24,6 +25,13 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return posixpath.join(data_dir, f"{name}.{fmt}")
 
 
+def table_format(spark: SparkSession, data_dir: str) -> str:
+    """The format of a folder's raw tables: CSV if its results are there as CSV only."""
+    only_csv = not path_exists(spark, table_path(data_dir, "race_results")) and path_exists(
+        spark, table_path(data_dir, "race_results", "csv"))
+    return "csv" if only_csv else "parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table with its declared schema."""
     schema = schema_of(name)
@@ -70,9 +78,11 @@ class RaceTables:
     circuits: DataFrame
 
 
-def read_race_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet",
+def read_race_tables(spark: SparkSession, data_dir: str, fmt: str | None = None,
                      results: DataFrame | None = None) -> RaceTables:
-    """Read all raw tables; ``results`` replaces the race_results table if given."""
+    """Read all raw tables, in the folder's own format unless ``fmt`` names one;
+    ``results`` replaces the race_results table if given."""
+    fmt = fmt or table_format(spark, data_dir)
     frames = {name: read_table(spark, data_dir, name, fmt) for name in RAW_TABLES
               if not (name == "race_results" and results is not None)}
     if results is not None:
@@ -80,15 +90,15 @@ def read_race_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet",
     return RaceTables(**frames)
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str, tables=RAW_TABLES, fmt: str = "parquet") -> str:
+def input_fingerprint(spark: SparkSession, data_dir: str, tables=RAW_TABLES, fmt: str | None = None) -> str:
     """Digest of the input files' paths, sizes and modification times.
 
     Only file metadata is listed (the file contents are never read), so a
     stored table built from these inputs can be recognised cheaply.
     """
+    fmt = fmt or table_format(spark, data_dir)
     paths = [table_path(data_dir, name, fmt) for name in tables]
-    files = (spark.read.format("binaryFile").load(paths)
-             .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
-             .orderBy("path").collect())
-    text = "\n".join(f"{r['path']}|{r['length']}|{r['mtime']}" for r in files)
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    files = spark.read.format("binaryFile").load(paths).agg(
+        F.count(F.lit(1)), F.sum("length"), F.sum(digest), F.sum(digest % 1_000_003 * F.col("length"))).first()
+    return hashlib.sha1(repr([str(value) for value in files]).encode("utf-8")).hexdigest()
