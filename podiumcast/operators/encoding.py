@@ -49,6 +49,14 @@ class Vocabulary:
     def names(self) -> list[str]:
         return list(self.numeric) + self.indicator_names
 
+    def positions(self, source: str) -> range:
+        """Where the indicators of one category column stand in the feature list."""
+        own = [i for i, (column, _) in enumerate(self.indicators, len(self.numeric)) if column == source]
+        return range(own[0], own[-1] + 1) if own else range(0)
+
+    def largest_category(self) -> str:
+        return max(CATEGORY_COLUMNS, key=lambda column: len(self.positions(column)))
+
     def rows(self) -> list[tuple]:
         out = [(i, name, "numeric", None) for i, name in enumerate(self.numeric)]
         base = len(self.numeric)

@@ -121,8 +121,9 @@ def importance_table(spark: SparkSession, run: TrainedRun, top: int = 50) -> Dat
         (F.col("nodeData.gain") * F.col("nodeData.impurityStats")[0]).alias("gain"),
     )
     gains = split_nodes.groupBy("index").agg(F.avg("gain").alias("gain"))
-    names = spark.createDataFrame(list(enumerate(vocabulary.names)), "index int, feature string")
-    imp = models.normalised_importances(run.load_model("boosted"), vocabulary)
+    model = run.load_model("boosted")
+    names = spark.createDataFrame(list(enumerate(models.split_names(model, vocabulary))), "index int, feature string")
+    imp = models.normalised_importances(model, vocabulary)
     imp_df = spark.createDataFrame(list(imp.items()) or [("", 0.0)], "feature string, importance double")
     table = gains.join(names, "index").join(imp_df, "feature", "left").select(
         "feature", "gain", F.coalesce("importance", F.lit(0.0)).alias("importance"))

@@ -115,7 +115,8 @@ def fit_model(spark: SparkSession, train: DataFrame, vocabulary: Vocabulary, con
     if model == "boosted":
         return fitting.fit_boosted(train, vocabulary, counts, KEY, config.boosted_trees, config.boosted_depth,
                                    config.boosted_step, config.boosted_subsample, config.boosted_feature_fraction,
-                                   config.boosted_bins, config.seed, config.boosting_partitions(counts.total))
+                                   config.boosted_bins, config.seed, config.boosting_partitions(counts.total),
+                                   config.boosted_leaf_share)
     scales = feature_scales(train, vocabulary, vocabulary.to_frame(spark), KEY)
     return fitting.fit_logistic(train, vocabulary, {r["feature"]: float(r["scale"]) for r in scales.collect()}, counts,
                                 config.logistic_c, config.logistic_max_iter, config.logistic_tol)
