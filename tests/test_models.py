@@ -128,6 +128,23 @@ def test_boosted_scores_do_not_depend_on_input_partitioning(spark, train_rows):
     assert ((one >= 0) & (one <= 1)).all()
 
 
+def test_light_indicators_left_out_of_the_trees_change_no_score(train_rows, monkeypatch):
+    vocab = encoding.build_vocabulary(train_rows)
+    counts = models.class_counts(train_rows)
+
+    def fitted_scores():
+        model = models.fit_boosted(train_rows, vocab, counts, KEY, trees=4, depth=3, feature_fraction=1.0, partitions=4,
+                                   leaf_share=0.3)
+        scored = models.positive_probability(model, train_rows).orderBy(*KEY).toPandas()["score"].to_numpy()
+        return scored, models.split_names(model, vocab)
+
+    few, read = fitted_scores()
+    monkeypatch.setattr(models, "splitting_inputs", lambda *_: list(range(len(vocab.names))))
+    every, read_all = fitted_scores()
+    assert set(NUMERIC) <= set(read) < set(read_all)
+    assert np.array_equal(few, every)
+
+
 def pav(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pool-adjacent-violators on distinct x (ties pooled), returning knots."""
     order = np.argsort(x, kind="mergesort")
