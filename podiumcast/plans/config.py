@@ -20,8 +20,9 @@ class RunConfig:
 
     ``boosted_trees`` and the other boosting settings follow the published
     configuration: 600 trees of depth 5, learning rate 0.05, row and feature
-    sampling 0.8.  A leaf holds at least ``boosted_leaf_share`` of the training
-    weight, which also bounds how many indicators the trees read.  The boosting fit lays training rows out in a partition
+    sampling 0.8.  The trees read every feature of the vocabulary; a
+    ``boosted_leaf_share`` above 0 is the least share of the training weight in
+    a leaf and leaves out indicators lighter than that.  The boosting fit lays training rows out in a partition
     count derived from the data alone (``boosted_rows_per_partition`` rows
     each, at least ``boosted_min_partitions``; ``boosted_partitions`` fixes
     it), so one seed gives one model whatever the input partitioning or the
@@ -44,7 +45,7 @@ class RunConfig:
     boosted_subsample: float = 0.8
     boosted_feature_fraction: float = 0.8
     boosted_bins: int = 256
-    boosted_leaf_share: float = 0.002
+    boosted_leaf_share: float = 0.0
     boosted_partitions: int | None = None
     boosted_rows_per_partition: int = 50_000
     boosted_min_partitions: int = 8

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podiumcast.operators import calibration, encoding, metrics, models
+from podiumcast.plans.config import DEFAULT_CONFIG
 
 KEY = ("year", "round", "driverId")
 NUMERIC = ("year", "round", "grid", "qpos", "driver_points_lN", "team_points_lN",
@@ -145,6 +146,15 @@ def test_light_indicators_left_out_of_the_trees_change_no_score(train_rows, monk
     assert np.array_equal(few, every)
 
 
+def test_trees_are_shown_every_vocabulary_feature_by_default(spark):
+    rows = made_up_features(2000)
+    rows.loc[0, "driverRef"] = "one_race_only"
+    train = spark.createDataFrame(rows)
+    vocab = encoding.build_vocabulary(train)
+    shown = models.splitting_inputs(train, vocab, models.class_counts(train), DEFAULT_CONFIG.boosted_leaf_share)
+    assert shown == list(range(len(vocab.names)))
+
+
 def pav(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pool-adjacent-violators on distinct x (ties pooled), returning knots."""
     order = np.argsort(x, kind="mergesort")
