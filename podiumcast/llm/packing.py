@@ -146,7 +146,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = text_encoder(vocabulary)
+        encoder = text_encoder(vocabulary, control_tokens=True)
         task, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             rows = []

@@ -24,19 +24,24 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+# The vocabulary's one control token; its id follows those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
+
+
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids.  The names of control
-    tokens are ordinary text inside a document."""
+    """Encodes texts to little-endian unsigned 32-bit ids.  With ``control_tokens``
+    the name of the control token becomes its id, as in the published tokenizer;
+    otherwise it is ordinary text, so that the id can separate documents."""
 
-    def __init__(self, rank_file: str):
+    def __init__(self, rank_file: str, control_tokens: bool = False):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, rank_file.splitlines())}
-        self._encoding = tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)} if control_tokens else {})
 
     def encode(self, text: str) -> bytes:
-        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 @lru_cache(maxsize=2)
-def text_encoder(rank_file: str) -> TextEncoder:
+def text_encoder(rank_file: str, control_tokens: bool = False) -> TextEncoder:
     """One encoder for each vocabulary and Python worker."""
-    return TextEncoder(rank_file)
+    return TextEncoder(rank_file, control_tokens)
