@@ -28,9 +28,14 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-_PAIR = re.compile(
-    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["'\]]*+[ \t]*+(?::=|=>|[:=])[ \t]*+"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>[^\s"',;#(){}\[\]]++))""")
+# One type as in "name: type = value", its parameters in brackets.
+_TYPE = r"""(?:&'\w+[ \t]+)?[\w.&*?]++(?:[<\[][\w.,|&*? \t<>\[\]]{0,100}[>\]])?"""
+_NAME = re.compile(
+    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)(?:"""
+    rf"""(?:[ \t]*+:[ \t]*+(?P<type>{_TYPE}(?:[ \t]*+\|[ \t]*+{_TYPE})*+)|[ \t]++(?P<plain>string))[ \t]*+=(?![=>])"""
+    r"""|["'\]]*+[ \t]*+(?::=|=>|[:=]))[ \t]*+""")
+_QUOTED = re.compile(r""""((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'""")
+_BARE = re.compile(r"""[^\s"',;#(){}\[\]]*+""")
 _REFERENCE = re.compile(r"\$?\{?([A-Za-z_][\w.-]*)\}?")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
@@ -43,6 +48,9 @@ SENSITIVE_PARTS = {
 KEY_OWNERS = frozenset(("api", "access", "private", "signing", "encryption", "master", "account"))
 STAND_INS = re.compile(r"(?i)example|changeme|placeholder|your[_-]|xxx+|\*\*\*+|dummy|<|\$\{|^(?:none|null|true|false)$")
 
+# As many characters tell how strong a literal is, however long it is.
+JUDGED_CHARS = 1024
+
 SPAN_TYPE = "kind string, start long, end long, value_start long, value_end long, score double"
 
 
@@ -64,16 +72,27 @@ def literal_strength(literal: str) -> float:
 
 def name_literal_pairs(text: str) -> Iterator[tuple[str, int, int]]:
     """(name, start, end) of every literal with each name it is assigned to,
-    directly or through constants."""
+    directly or through constants.  What looks like a type and what stands in an
+    unquoted value is searched for further pairs."""
     constants: dict[str, tuple[int, int]] = {}
-    for pair in _PAIR.finditer(text):
-        kind = pair.lastgroup
-        span = pair.span(kind)
-        reference = _REFERENCE.fullmatch(pair[kind]) if kind == "bare" else None
-        if reference:
-            span = constants.get(reference[1], span)
-        constants[pair["name"]] = span
-        yield pair["name"], *span
+    at = bare_end = type_end = 0
+    while pair := _NAME.search(text, at):
+        name, start = pair["name"], pair.end()
+        if quoted := _QUOTED.match(text, start):
+            span, at = quoted.span(quoted.lastindex), quoted.end()
+        else:
+            if start >= bare_end:
+                bare_end = _BARE.match(text, start).end()
+            span, at = (start, bare_end), start
+            if reference := _REFERENCE.fullmatch(text, *span):
+                span = constants.get(reference[1], span)
+        # A type is no constant, but "env: KEY=value" looks like one.
+        if pair.start() >= type_end or name.isupper():
+            constants[name] = span
+        if pair.lastgroup in ("type", "plain"):
+            at, type_end = pair.span(pair.lastgroup)
+        if span[0] < span[1]:
+            yield name, *span
 
 
 def find_spans(text: str, min_score: float = 0.5) -> list[tuple]:
@@ -90,7 +109,7 @@ def find_spans(text: str, min_score: float = 0.5) -> list[tuple]:
         best: dict[tuple[int, int], float] = {}
         for name, start, end in name_literal_pairs(text):
             if (start, end) not in known and (sensitivity := name_sensitivity(name)):
-                score = sensitivity * literal_strength(text[start:end])
+                score = sensitivity * literal_strength(text[start:min(end, start + JUDGED_CHARS)])
                 best[start, end] = max(score, best.get((start, end), 0.0))
         spans += [("literal", *span, *span, score) for span, score in best.items() if score >= min_score]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
