@@ -2,14 +2,16 @@
 
 The feature list is eight numeric columns followed by one indicator per level
 of each category column (driver, team, circuit, country), levels in their own
-sort order with each column's first level dropped.  The vocabulary is model
-state: it is sorted by Spark and reaches the Spark driver only to configure the
-encoder, as MLlib's own vocabulary models do.
-
-Entries are encoded as sparse vectors by a frozen ``CountVectorizerModel``
-over indicator tokens, so a level outside the vocabulary (unseen, null or the
-dropped first level) encodes as zeros without any special case, and scoring
-data is aligned to the training features by construction.
+sort order with each column's first level dropped.  It is a table that Spark
+numbers in place (:func:`vocabulary_table`), and encodings join it.  Only the
+logistic model's encoder holds it as a list (:class:`Vocabulary`), beside the
+one coefficient per feature that such a model has anyway.
+
+For that model, entries are encoded as sparse vectors by a frozen
+``CountVectorizerModel`` over indicator tokens, so a level outside the
+vocabulary (unseen, null or the dropped first level) encodes as zeros without
+any special case, and scoring data is aligned to the training features by
+construction.
 """
 
 from __future__ import annotations
@@ -21,9 +23,11 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, SQLTransformer, VectorAssembler
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .history import history_positions
+
 CATEGORY_COLUMNS = ("driverRef", "constructor_name", "circuitId", "country")
 NUMERIC_SOURCES = {"qpos": "qpos_filled"}
 NUMERIC_COLUMNS = ("year", "round", "grid", "qpos", "driver_points_lN", "team_points_lN",
@@ -93,20 +97,30 @@ def _stacked_levels(df: DataFrame, categories: Sequence[str]) -> DataFrame:
     return df.select(F.inline(F.array(*parts))).where(F.col("level").isNotNull())
 
 
+def vocabulary_table(df: DataFrame, numeric: Sequence[str] = NUMERIC_COLUMNS,
+                     categories: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """The feature list of ``df`` as a (position, feature, source, level) table.
+
+    Levels sort in their own type (text by code point, ids as numbers) and each
+    column's first is dropped.  They are numbered where they lie, by ranges, so
+    no task and no list holds all levels of a column.
+    """
+    levels = history_positions(_stacked_levels(df, categories).distinct(), "source", ("_num", "level"), "_place")
+    sizes = levels.groupBy("source", "_src_order").agg((F.count(F.lit(1)) - 1).alias("_size"))
+    before = Window.orderBy("_src_order").rowsBetween(Window.unboundedPreceding, -1)  # one row for each column
+    starts = sizes.select("source", (F.coalesce(F.sum("_size").over(before), F.lit(0)) + len(numeric)).alias("_start"))
+    indicators = levels.where(F.col("_place") > 1).join(F.broadcast(starts), "source").select(
+        (F.col("_start") + F.col("_place") - 2).cast("int").alias("position"),
+        F.concat_ws("_", "source", "level").alias("feature"), "source", "level")
+    numbers = df.sparkSession.createDataFrame(
+        [(i, name, "numeric", None) for i, name in enumerate(numeric)], VOCABULARY_SCHEMA)
+    return numbers.unionByName(indicators)
+
+
 def build_vocabulary(df: DataFrame, numeric: Sequence[str] = NUMERIC_COLUMNS,
                      categories: Sequence[str] = CATEGORY_COLUMNS) -> Vocabulary:
-    """Levels of each category column over ``df``, sorted in their own type
-    (text by code point, ids as numbers), each column's first level dropped."""
-    levels = _stacked_levels(df, categories).distinct()
-    ordered = levels.orderBy("_src_order", "_num", "level").select("source", "level").collect()
-    indicators: list[tuple[str, str]] = []
-    seen: set[str] = set()
-    for row in ordered:
-        if row["source"] not in seen:
-            seen.add(row["source"])
-            continue
-        indicators.append((row["source"], row["level"]))
-    return Vocabulary(tuple(numeric), tuple(indicators))
+    """:func:`vocabulary_table` as the list that an encoder needs."""
+    return Vocabulary.from_frame(vocabulary_table(df, numeric, categories))
 
 
 def indicator_rows(df: DataFrame, vocab: DataFrame, key: Sequence[str],
@@ -119,8 +133,8 @@ def indicator_rows(df: DataFrame, vocab: DataFrame, key: Sequence[str],
     return stacked.join(ind, ["source", "level"], "inner").select(*key, "feature", F.lit(1.0).alias("value"))
 
 
-def feature_scales(train: DataFrame, vocabulary: Vocabulary, vocab: DataFrame,
-                   key: Sequence[str]) -> DataFrame:
+def feature_scales(train: DataFrame, vocab: DataFrame, key: Sequence[str],
+                   numeric: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Population standard deviation of every feature over ``train`` rows, and
     the scale used for it (the deviation, or 1.0 when it is 0, as for a level
     never seen in training).  An indicator's deviation is sqrt(p * (1 - p))
@@ -128,11 +142,11 @@ def feature_scales(train: DataFrame, vocabulary: Vocabulary, vocab: DataFrame,
     spark = train.sparkSession
     moments = train.agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.stddev_pop(F.col(numeric_column(f)).cast("double")).alias(f) for f in vocabulary.numeric],
+        *[F.stddev_pop(F.col(numeric_column(f)).cast("double")).alias(f) for f in numeric],
     ).first()
     n_train = max(int(moments["_n"]), 1)
     numeric = spark.createDataFrame(
-        [(f, float(moments[f] or 0.0)) for f in vocabulary.numeric], "feature string, std double")
+        [(f, float(moments[f] or 0.0)) for f in numeric], "feature string, std double")
     counts = indicator_rows(train, vocab, key).groupBy("feature").agg(F.count(F.lit(1)).alias("_k"))
     share = F.coalesce(F.col("_k"), F.lit(0)).cast("double") / F.lit(float(n_train))
     indicators = (
@@ -144,10 +158,10 @@ def feature_scales(train: DataFrame, vocabulary: Vocabulary, vocab: DataFrame,
     return both.withColumn("scale", F.when(F.col("std") > 0, F.col("std")).otherwise(F.lit(1.0)))
 
 
-def numeric_rows(df: DataFrame, vocabulary: Vocabulary, key: Sequence[str]) -> DataFrame:
+def numeric_rows(df: DataFrame, key: Sequence[str], numeric: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Non-zero numeric features as (key..., feature, value) rows."""
     parts = [F.struct(F.lit(f).alias("feature"), F.col(numeric_column(f)).cast("double").alias("value"))
-             for f in vocabulary.numeric]
+             for f in numeric]
     return df.select(*key, F.inline(F.array(*parts))).where(
         F.col("value").isNotNull() & (F.col("value") != 0))
 

@@ -6,6 +6,7 @@ import hashlib
 from dataclasses import dataclass, field, fields
 
 from ..functions.columns import DEFAULT_SPLITS, SeasonSplits
+from ..operators.boosting import BoostSettings
 from ..operators.history import HistoryPlan
 
 BASE_NUMERIC = ("year", "round", "grid", "qpos")
@@ -20,14 +21,8 @@ class RunConfig:
 
     ``boosted_trees`` and the other boosting settings follow the published
     configuration: 600 trees of depth 5, learning rate 0.05, row and feature
-    sampling 0.8.  The trees read every feature of the vocabulary; a
-    ``boosted_leaf_share`` above 0 is the least share of the training weight in
-    a leaf and leaves out indicators lighter than that.  The boosting fit lays training rows out in a partition
-    count derived from the data alone (``boosted_rows_per_partition`` rows
-    each, at least ``boosted_min_partitions``; ``boosted_partitions`` fixes
-    it), so one seed gives one model whatever the input partitioning or the
-    session's shuffle settings, and the fit's parallelism grows with the
-    training rows.
+    sampling 0.8.  The training rows of a boosting fit lie in partitions of
+    about ``boosted_rows_per_partition`` rows; the model doesn't depend on it.
 
     ``models`` names the models a run fits; without ``calibrate`` only raw
     scores are kept, and without ``tune`` every threshold is 0.5.
@@ -45,10 +40,7 @@ class RunConfig:
     boosted_subsample: float = 0.8
     boosted_feature_fraction: float = 0.8
     boosted_bins: int = 256
-    boosted_leaf_share: float = 0.0
-    boosted_partitions: int | None = None
-    boosted_rows_per_partition: int = 50_000
-    boosted_min_partitions: int = 8
+    boosted_rows_per_partition: int = 16_000
     logistic_c: float = 1.0
     logistic_max_iter: int = 100
     logistic_tol: float = 1e-6
@@ -68,11 +60,12 @@ class RunConfig:
             cols += list(RATE_FORM)
         return tuple(cols)
 
+    def boosting(self) -> BoostSettings:
+        return BoostSettings(self.boosted_trees, self.boosted_depth, self.boosted_step, self.boosted_subsample,
+                             self.boosted_feature_fraction, self.boosted_bins, seed=self.seed)
+
     def boosting_partitions(self, training_rows: int) -> int:
-        if self.boosted_partitions:
-            return self.boosted_partitions
-        wanted = -(-training_rows // self.boosted_rows_per_partition)
-        return max(self.boosted_min_partitions, wanted)
+        return -(-training_rows // self.boosted_rows_per_partition)
 
     def feature_tag(self) -> str:
         """Short name of the settings that change the feature table's form columns."""
@@ -82,7 +75,7 @@ class RunConfig:
         """Short name of every setting that changes what ``model`` learns or how
         its scores are calibrated and thresholded."""
         used = [(f.name, getattr(self, f.name)) for f in fields(self)
-                if f.name.startswith(f"{model}_") or f.name in ("seed", "calibrate", "tune")]
+                if (f.name.startswith(f"{model}_") and f.name != "boosted_rows_per_partition") or f.name in ("seed", "calibrate", "tune")]
         return f"{self.feature_tag()}-{_digest((tuple(self.splits.items()), self.numeric_features(), used))}"
 
 

@@ -9,16 +9,17 @@ settings, however many reports are asked of them.
 
 from __future__ import annotations
 
-import posixpath
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import SPLIT_NAMES, SeasonSplits, grid_rule_score
 from ..operators import calibration, encoding, metrics, models
+from ..operators.boosting import split_log
 from ..session import output_path
 from ..sources import sinks
 from .config import DEFAULT_CONFIG, RunConfig
@@ -39,42 +40,29 @@ class StoreMismatchError(RuntimeError):
 # Encoding jobs -----------------------------------------------------------
 
 
-def _vocabulary_of(rows: DataFrame) -> encoding.Vocabulary:
-    return encoding.build_vocabulary(rows, numeric=DEFAULT_CONFIG.numeric_features())
-
-
 def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frozen feature list: eight numeric features, then indicator levels."""
-    clean = stored_clean(spark, data_dir)
-    return _vocabulary_of(clean).to_frame(spark).orderBy("position")
+    return encoding.vocabulary_table(stored_clean(spark, data_dir)).orderBy("position")
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator rows of each entry's driver, team, circuit and country."""
     clean = stored_clean(spark, data_dir)
-    vocab = _vocabulary_of(clean).to_frame(spark)
-    return encoding.indicator_rows(clean, vocab, KEY)
-
-
-def _features(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    return stored_features(spark, data_dir, config)
+    return encoding.indicator_rows(clean, encoding.vocabulary_table(clean), KEY)
 
 
 def feature_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training-split standard deviation and scale of every feature."""
-    feats = _features(spark, data_dir)
-    vocabulary = _vocabulary_of(feats)
-    vocab = vocabulary.to_frame(spark)
-    return encoding.feature_scales(feats.where(F.col("split") == "train"), vocabulary, vocab, KEY)
+    feats = stored_features(spark, data_dir, DEFAULT_CONFIG)
+    return encoding.feature_scales(feats.where(F.col("split") == "train"), encoding.vocabulary_table(feats), KEY)
 
 
 def align_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test entries encoded against a feature list frozen from training seasons."""
-    feats = _features(spark, data_dir)
-    vocabulary = _vocabulary_of(feats.where(F.col("split") == "train"))
-    vocab = vocabulary.to_frame(spark)
+    feats = stored_features(spark, data_dir, DEFAULT_CONFIG)
+    vocab = encoding.vocabulary_table(feats.where(F.col("split") == "train"))
     test = feats.where(F.col("split") == "test")
-    return encoding.numeric_rows(test, vocabulary, KEY).unionByName(encoding.indicator_rows(test, vocab, KEY))
+    return encoding.numeric_rows(test, KEY).unionByName(encoding.indicator_rows(test, vocab, KEY))
 
 
 # Model reports ------------------------------------------------------------
@@ -87,7 +75,8 @@ def _run(spark: SparkSession, data_dir: str, *models: str) -> TrainedRun:
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the class-balanced, L2-regularised logistic model on scaled inputs."""
     run = _run(spark, data_dir, "logistic")
-    coefs = models.logistic_coefficients(run.load_model("logistic"), run.vocabulary("logistic"))
+    model = PipelineModel.load(run.models["logistic"].part("pipeline"))
+    coefs = models.logistic_coefficients(model, encoding.Vocabulary.from_frame(run.vocabulary("logistic")))
     return spark.createDataFrame(coefs, "feature string, coefficient double")
 
 
@@ -106,31 +95,17 @@ def boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_table(spark: SparkSession, run: TrainedRun, top: int = 50) -> DataFrame:
-    """Mean split gain per feature used by the boosted model, with its
-    normalised importance; the ``top`` features by gain.
-
-    A node's gain in MLlib is the impurity decrease per unit of weight, so it is
-    multiplied by the node's weighted row count to give the total decrease the
-    split achieved, and averaged over the nodes that split on the feature.
-    """
-    pipeline = run.models["boosted"].part("pipeline")
-    vocabulary = run.vocabulary("boosted")
-    nodes = spark.read.parquet(posixpath.join(pipeline, "stages", "*GBTClassifier*", "data"))
-    split_nodes = nodes.where(F.col("nodeData.leftChild") >= 0).select(
-        F.col("nodeData.split.featureIndex").alias("index"),
-        (F.col("nodeData.gain") * F.col("nodeData.impurityStats")[0]).alias("gain"),
-    )
-    gains = split_nodes.groupBy("index").agg(F.avg("gain").alias("gain"))
-    model = run.load_model("boosted")
-    names = spark.createDataFrame(list(enumerate(models.split_names(model, vocabulary))), "index int, feature string")
-    imp = models.normalised_importances(model, vocabulary)
-    imp_df = spark.createDataFrame(list(imp.items()) or [("", 0.0)], "feature string, importance double")
-    table = gains.join(names, "index").join(imp_df, "feature", "left").select(
-        "feature", "gain", F.coalesce("importance", F.lit(0.0)).alias("importance"))
-    top_rows = table.orderBy(F.col("gain").desc(), F.col("feature").asc()).limit(top)
-    ranked = top_rows.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("gain").desc(), F.col("feature").asc())).cast("int"))
-    return ranked.select("rank", "feature", "gain", "importance")
+    """Mean split gain of each feature that the boosted model uses, and its
+    share of all gains; the ``top`` features by mean gain."""
+    gains = split_log(spark, run.models["boosted"].folder).groupBy("feature").agg(
+        F.avg("gain").alias("gain"), F.sum("gain").alias("total"))
+    names = run.vocabulary("boosted").select("position", F.col("feature").alias("name"))
+    share = F.col("total") / F.sum("total").over(Window.partitionBy())
+    best = Window.orderBy(F.col("gain").desc(), F.col("feature"))
+    table = gains.join(names, F.col("feature") == F.col("position")).select(
+        F.col("name").alias("feature"), "gain", share.alias("importance"))
+    return table.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+        F.col("rank").cast("int").alias("rank"), "feature", "gain", "importance")
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,18 +122,18 @@ def model_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     threshold don't turn the raw scores into the stored calibrated ones.
     """
     run = _run(spark, data_dir)
-    expected = _vocabulary_of(run.features)
+    expected = encoding.build_vocabulary(run.features, run.config.numeric_features())
     fresh = spark.newSession()
     parts = []
     for name in run.models:
         reloaded = _run(fresh, data_dir, name)
-        if reloaded.vocabulary(name, fresh) != expected:
+        if encoding.Vocabulary.from_frame(reloaded.vocabulary(name, fresh)) != expected:
             raise StoreMismatchError(f"reloaded feature order of {name} differs from the features'")
         if reloaded.thresholds != run.models[name].thresholds:
             raise StoreMismatchError(f"reloaded thresholds of {name} differ")
         check_calibrator(run.scores, reloaded.load_calibrator(name), name)
         test = reloaded.features.where(F.col("split") == "test")
-        after = models.positive_probability(reloaded.load_model(name), test, "score_after").select(*KEY, "score_after")
+        after = reloaded.with_scores(name, test, "score_after").select(*KEY, "score_after")
         before = reloaded.scores.where((F.col("model") == name) & (F.col("split") == "test")).select(
             *KEY, F.col("score").alias("score_before"))
         folder = sinks.new_version(report_path(spark, data_dir, "round_trip"))

@@ -23,9 +23,10 @@ from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import calibration, metrics
+from ..operators import boosting, calibration, metrics
 from ..operators import models as fitting
-from ..operators.encoding import Vocabulary, build_vocabulary, feature_scales
+from ..operators.boosting import BoostedTrees
+from ..operators.encoding import Vocabulary, feature_scales, vocabulary_table
 from ..session import ensure_checkpoint_dir, output_path
 from ..sources import sinks
 from ..sources.readers import input_fingerprint
@@ -67,11 +68,12 @@ class TrainedRun:
         """Raw and calibrated validation and test scores of every model."""
         return self.spark.read.parquet(*[stored.part("scores") for stored in self.models.values()])
 
-    def vocabulary(self, model: str, spark: SparkSession | None = None) -> Vocabulary:
-        return Vocabulary.from_frame((spark or self.spark).read.parquet(self.models[model].part("vocabulary")))
+    def vocabulary(self, model: str, spark: SparkSession | None = None) -> DataFrame:
+        return (spark or self.spark).read.parquet(self.models[model].part("vocabulary"))
 
-    def load_model(self, model: str) -> PipelineModel:
-        return PipelineModel.load(self.models[model].part("pipeline"))
+    def with_scores(self, model: str, rows: DataFrame, output: str = "score") -> DataFrame:
+        """Add the stored model's raw probability to feature rows."""
+        return scored_by(rows, self.models[model].folder, model, output)
 
     def load_calibrator(self, model: str) -> IsotonicRegressionModel:
         return IsotonicRegressionModel.load(self.models[model].part("calibrator"))
@@ -109,29 +111,47 @@ def stored_model(spark: SparkSession, data_dir: str, feats: DataFrame, config: R
     return StoredModel(found["folder"], found["info"])
 
 
-def fit_model(spark: SparkSession, train: DataFrame, vocabulary: Vocabulary, config: RunConfig,
-              model: str) -> PipelineModel:
-    counts = fitting.class_counts(train)
+def fit_logistic(train: DataFrame, vocab: DataFrame, counts: fitting.ClassCounts, config: RunConfig) -> PipelineModel:
+    vocabulary = Vocabulary.from_frame(vocab)
+    scales = {r["feature"]: float(r["scale"]) for r in feature_scales(train, vocab, KEY, vocabulary.numeric).collect()}
+    return fitting.fit_logistic(train, vocabulary, scales, counts, config.logistic_c, config.logistic_max_iter, config.logistic_tol)
+
+
+def fit_boosted(train: DataFrame, vocab: DataFrame, counts: fitting.ClassCounts, config: RunConfig) -> BoostedTrees:
+    fit = boosting.Fit("boosted", config.numeric_features(), config.boosted_depth, config.boosted_step)
+    return boosting.fit_boosted(train, vocab, KEY, counts.boosted_weights()[1], counts.total, [fit], config.boosting(),
+                                config.boosting_partitions(counts.total))["boosted"]
+
+
+def scored_by(rows: DataFrame, folder: str, model: str, output: str) -> DataFrame:
+    """Add the probability given by the model stored in ``folder``."""
+    spark = rows.sparkSession
     if model == "boosted":
-        return fitting.fit_boosted(train, vocabulary, counts, KEY, config.boosted_trees, config.boosted_depth,
-                                   config.boosted_step, config.boosted_subsample, config.boosted_feature_fraction,
-                                   config.boosted_bins, config.seed, config.boosting_partitions(counts.total),
-                                   config.boosted_leaf_share)
-    scales = feature_scales(train, vocabulary, vocabulary.to_frame(spark), KEY)
-    return fitting.fit_logistic(train, vocabulary, {r["feature"]: float(r["scale"]) for r in scales.collect()}, counts,
-                                config.logistic_c, config.logistic_max_iter, config.logistic_tol)
+        vocab = spark.read.parquet(posixpath.join(folder, "vocabulary"))
+        return boosting.boosted_probability(rows, vocab, BoostedTrees.load(spark, folder), output)
+    return fitting.positive_probability(PipelineModel.load(posixpath.join(folder, "pipeline")), rows, output)
 
 
 def fit_and_store(spark: SparkSession, feats: DataFrame, config: RunConfig, model: str, folder: str) -> dict[str, float]:
     """Fit one model, store it with all that scoring needs, and return its thresholds."""
     ensure_checkpoint_dir(spark)
-    vocabulary = build_vocabulary(feats, numeric=config.numeric_features())
-    vocabulary.to_frame(spark).write.parquet(posixpath.join(folder, "vocabulary"))
-    fitted = fit_model(spark, feats.where(F.col("split") == "train"), vocabulary, config, model)
-    fitted.save(posixpath.join(folder, "pipeline"))
+    path = posixpath.join(folder, "vocabulary")
+    vocabulary_table(feats, config.numeric_features()).write.parquet(path)
+    vocab = spark.read.parquet(path)
+    train = feats.where(F.col("split") == "train")
+    counts = fitting.class_counts(train)
+    if model == "boosted":
+        fit_boosted(train, vocab, counts, config).save(spark, folder)
+    else:
+        fit_logistic(train, vocab, counts, config).save(posixpath.join(folder, "pipeline"))
+    return store_scores(spark, feats, config, model, folder)
+
 
+def store_scores(spark: SparkSession, feats: DataFrame, config: RunConfig, model: str, folder: str) -> dict[str, float]:
+    """Score the held-out rows with the model in ``folder``; fit and store its
+    calibrator and return its thresholds."""
     held_out = feats.where(F.col("split").isin("validation", "test"))
-    raw = sinks.write_and_read(spark, fitting.positive_probability(fitted, held_out), posixpath.join(folder, "raw_scores"))
+    raw = sinks.write_and_read(spark, scored_by(held_out, folder, model, "score"), posixpath.join(folder, "raw_scores"))
     variants = {model: raw}
     if config.calibrate:
         calibrator = calibration.fit_isotonic(raw.where(F.col("split") == "validation"), "score", "label")
