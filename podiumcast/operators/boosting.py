@@ -32,7 +32,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -492,9 +492,9 @@ def split_log(spark: SparkSession, folder: str) -> DataFrame:
     return nodes.where(F.col("split.feature") >= 0).select("tree", "node", "split.*")
 
 
-def boosted_probability(rows: DataFrame, vocab: DataFrame, model: BoostedTrees, output: str = "score") -> DataFrame:
-    """Add the model's probability of the positive class.  Whole batches of
-    rows walk each tree level by level; ``vocab`` is the model's vocabulary."""
+def probability_column(model: BoostedTrees) -> Column:
+    """The model's probability of the positive class, for rows with level codes.
+    Whole batches of rows walk each tree level by level."""
     numbers = len(model.space.numeric)
 
     @pandas_udf("double")
@@ -504,5 +504,11 @@ def boosted_probability(rows: DataFrame, vocab: DataFrame, model: BoostedTrees,
         return pd.Series(1.0 / (1.0 + np.exp(-model.margin(cells))))
 
     inputs = [F.col(numeric_column(f)).cast("double").alias(f"n{i}") for i, f in enumerate(model.space.numeric)]
-    codes = [code_column(c) for c in CATEGORY_COLUMNS]
-    return with_level_codes(rows, vocab).withColumn(output, chance(F.struct(*inputs, *codes))).drop(*codes)
+    return chance(F.struct(*inputs, *[code_column(c) for c in CATEGORY_COLUMNS]))
+
+
+def boosted_probability(rows: DataFrame, vocab: DataFrame, models: dict[str, BoostedTrees]) -> DataFrame:
+    """Add each model's probability under its name; the models share ``vocab``."""
+    coded = with_level_codes(rows, vocab)
+    return coded.withColumns({name: probability_column(model) for name, model in models.items()}).drop(
+        *[code_column(c) for c in CATEGORY_COLUMNS])

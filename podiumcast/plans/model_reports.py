@@ -290,7 +290,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.unionByName(rule).unionByName(learned)
 
 
-def _long(df: DataFrame, id_cols: list[str], names: tuple[str, ...]) -> DataFrame:
+def long_metrics(df: DataFrame, id_cols: list[str], names: tuple[str, ...]) -> DataFrame:
     return df.select(*id_cols, F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in names])))
 
@@ -307,8 +307,8 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, config: RunConfig = D
         F.col("split").isin("validation", "test"))
     grid = metrics.evaluate(rows.withColumn("score", F.when(F.col("grid") <= 3, 1.0).otherwise(0.0)),
                             ["split"])
-    grid_long = _long(grid.withColumn("model", F.lit("grid_rule")), ["model", "split"], METRIC_NAMES)
-    learned_long = _long(learned_metrics(run), ["model", "split"], LEARNED_METRICS)
+    grid_long = long_metrics(grid.withColumn("model", F.lit("grid_rule")), ["model", "split"], METRIC_NAMES)
+    learned_long = long_metrics(learned_metrics(run), ["model", "split"], LEARNED_METRICS)
     table = grid_long.unionByName(learned_long)
 
     test = run.test_scores()
@@ -323,37 +323,6 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, config: RunConfig = D
         sinks.write_and_read(spark, report, report_path(spark, data_dir, name))
     years = run.features.where(F.col("split").isNotNull()).groupBy("split").agg(
         F.min("year").alias("first_year"), F.max("year").alias("last_year"))
-    ranges = _long(years.withColumn("model", F.lit("data")), ["model", "split"], ("first_year", "last_year"))
+    ranges = long_metrics(years.withColumn("model", F.lit("data")), ["model", "split"], ("first_year", "last_year"))
     sinks.write_json_lines(table.unionByName(ranges).coalesce(1), report_path(spark, data_dir, "metrics.json"))
     return _model_order(table, "split", "metric")
-
-
-ABLATIONS = {
-    "full": {},
-    "no_points": {"include_points": False},
-    "no_rates": {"include_rates": False},
-    "no_form": {"include_points": False, "include_rates": False},
-    "window_3": {"window": 3},
-    "window_10": {"window": 10},
-}
-
-
-def ablation_metrics(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Test quality of the raw logistic and boosted models under feature variants."""
-    # Variants are independent runs; fitting them from a few threads keeps
-    # the cluster busy while each run's many small boosting jobs wait on the
-    # scheduler.
-    stored_clean(spark, data_dir)
-    with ThreadPoolExecutor(max_workers=FIT_THREADS, thread_name_prefix="ablation") as pool:
-        futures = {variant: pool.submit(training_run, spark, data_dir, replace(config, **changes))
-                   for variant, changes in ABLATIONS.items()}
-        runs = {variant: future.result() for variant, future in futures.items()}
-    parts = []
-    for variant, run in runs.items():
-        test = run.test_scores().where(F.col("model").isin("logistic", "boosted"))
-        ev = metrics.evaluate(test, ["model"]).withColumn("variant", F.lit(variant))
-        parts.append(_long(ev, ["variant", "model"], METRIC_NAMES))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

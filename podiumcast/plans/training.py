@@ -128,7 +128,7 @@ def scored_by(rows: DataFrame, folder: str, model: str, output: str) -> DataFram
     spark = rows.sparkSession
     if model == "boosted":
         vocab = spark.read.parquet(posixpath.join(folder, "vocabulary"))
-        return boosting.boosted_probability(rows, vocab, BoostedTrees.load(spark, folder), output)
+        return boosting.boosted_probability(rows, vocab, {output: BoostedTrees.load(spark, folder)})
     return fitting.positive_probability(PipelineModel.load(posixpath.join(folder, "pipeline")), rows, output)
 
 
