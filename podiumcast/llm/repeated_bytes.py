@@ -71,11 +71,12 @@ class HashedText:
             least, most = np.where(open_ & equal, middle, least), np.where(open_ & ~equal, middle - 1, most)
         return least
 
-    def before(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
-        """Whether suffix ``a`` sorts before ``b`` by its first ``length`` bytes."""
+    def compared(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+        """-1, 0 or 1 as suffix ``a`` sorts before, with or after ``b`` by its
+        first ``length`` bytes."""
         shared = self.common(a, b, length)
         at = np.minimum(shared, length - 1)
-        return (shared < length) & (self.data[a + at] < self.data[b + at])
+        return np.sign(self.data[a + at].astype(np.int16) - self.data[b + at])
 
 
 def suffix_order(text: HashedText, starts: np.ndarray, group: np.ndarray, length: int) -> np.ndarray:
@@ -83,24 +84,27 @@ def suffix_order(text: HashedText, starts: np.ndarray, group: np.ndarray, length
     by a merge sort of all groups at once.  Each suffix finds its place in the
     neighbouring run by binary search."""
     order = np.arange(len(starts))
-    first = np.searchsorted(group, group)
-    last = np.searchsorted(group, group, side="right")
-    width = 1
-    while width < (last - first).max(initial=0):
-        place = np.arange(len(starts)) - first
+    bounds = np.flatnonzero(np.concatenate([[True], np.diff(group) != 0, [True]]))
+    sizes = np.diff(bounds)
+    first, last = np.repeat(bounds[:-1], sizes), np.repeat(bounds[1:], sizes)
+    here, width = order, 1
+    while len(here := here[(last - first)[here] > width]):
+        place = here - first[here]
         run = place // width
-        low = np.minimum(first + (run ^ 1) * width, last)
-        end, begin = np.minimum(low + width, last), low
-        own = starts[order]
-        while (open_ := low < end).any():
-            middle = np.where(open_, (low + end) // 2, 0)
-            other = starts[order[middle]]
+        begin = np.minimum(first[here] + (run ^ 1) * width, last[here])
+        low, end = begin.copy(), np.minimum(begin + width, last[here])
+        own = starts[order[here]]
+        todo = np.flatnonzero(low < end)
+        while len(todo):
+            middle = (low[todo] + end[todo]) // 2
+            sign = text.compared(starts[order[middle]], own[todo], length)
             # Of equal suffixes, those of the left run stay first.
-            goes_on = np.where(run % 2 == 0, text.before(other, own, length), ~text.before(own, other, length))
-            low, end = np.where(open_ & goes_on, middle + 1, low), np.where(open_ & ~goes_on, middle, end)
-        target = first + (run // 2) * 2 * width + place % width + (low - begin)
-        merged = np.empty_like(order)
-        merged[target] = order
+            goes_on = sign < (run[todo] % 2)
+            low[todo], end[todo] = np.where(goes_on, middle + 1, low[todo]), np.where(goes_on, end[todo], middle)
+            todo = todo[low[todo] < end[todo]]
+        target = first[here] + run // 2 * 2 * width + place % width + low - begin
+        merged = order.copy()
+        merged[target] = order[here]
         order, width = merged, width * 2
     return order
 
@@ -136,7 +140,7 @@ UNSETTLED, REPEAT, OPEN = range(3)
 # Regions of one anchor that a slice passes on unsettled.
 REGIONS_SENT = 8
 
-REGION_SCHEMA = "doc_id long, text_key long, start long, count int, anchor long, region long, settled byte, meet long"
+REGION_SCHEMA = "doc_id long, text_key int, start long, count int, anchor long, region long, settled byte, meet long"
 
 
 def settled_regions(doc_id: np.ndarray, anchor: np.ndarray, region: np.ndarray) -> np.ndarray:
@@ -160,12 +164,12 @@ def document_regions(length: int):
         upto = np.cumsum(sizes)
         start, count, anchor, region = regions(np.concatenate([data for *_, data in pieces]), np.repeat(upto, sizes), length)
         piece = np.searchsorted(upto, start, side="right")
-        ids, keys, offsets = (np.array([p[i] for p in pieces], np.int64)[piece] for i in range(3))
+        ids, keys, offsets = (np.array([p[i] for p in pieces])[piece] for i in range(3))
         settled = settled_regions(ids, anchor, region)
         # Settled regions meet no others, so a popular anchor isn't sent to one task over and over.
         meet = np.where(settled == UNSETTLED, anchor, mixed(anchor + (ids + start).astype(np.uint64)))
         return pd.DataFrame({
-            "doc_id": ids, "text_key": keys, "start": start - (upto - sizes)[piece] + offsets, "count": count.astype(np.int32),
+            "doc_id": ids, "text_key": keys.astype(np.int32), "start": start - (upto - sizes)[piece] + offsets, "count": count.astype(np.int32),
             "anchor": anchor.view(np.int64), "region": region.view(np.int64), "settled": settled,
             "meet": meet.view(np.int64)})
 
@@ -192,25 +196,40 @@ def sorted_repeats(length: int):
     among them that an earlier document holds: ``doc_id, text_key, start, count``."""
 
     def of_chunk(rows: list[tuple]) -> pd.DataFrame:
-        anchor, doc_id, key, start, raw = zip(*rows)
+        anchors, doc_id, key, start, raw = (np.array(column) if i < 4 else column for i, column in enumerate(zip(*rows)))
         sizes = np.array([len(data) for data in raw])
+        begin = np.cumsum(sizes) - sizes
         text = HashedText(np.frombuffer(b"".join(raw), np.uint8))
         strings = sizes - length + 1
         row = np.repeat(np.arange(len(rows)), strings)
-        inside = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
-        at = (np.cumsum(sizes) - sizes)[row] + inside
-        _, group = np.unique(np.array(anchor, np.int64), return_inverse=True)
-        order = suffix_order(text, at, group[row], length)
-        a, b = at[order[:-1]], at[order[1:]]
-        same = (group[row[order[1:]]] == group[row[order[:-1]]]) & (text.common(a, b, length) == length)
+        at = begin[row] + np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+
+        # Equal strings hold their anchor at the same distance, so only those meet.
+        grams = np.arange(len(text.data) - ANCHOR_BYTES + 1)
+        found = grams[mixed(text.hashes(grams, ANCHOR_BYTES)).view(np.int64) == np.repeat(anchors, sizes)[:len(grams)]]
+        ahead = found[np.searchsorted(found, begin)][row] - at
+        by_group = np.lexsort((ahead, anchors[row]))
+        other = np.diff(anchors[row][by_group]) | np.diff(ahead[by_group])
+        group = np.cumsum(np.concatenate([[0], other != 0]))
+
+        order = by_group[suffix_order(text, at[by_group], group, length)]
+        same = np.flatnonzero(np.diff(group) == 0)
+        a, b = at[order[same]], at[order[same + 1]]
+        equal = text.common(a, b, length) == length
         for byte in range(length):  # hashes may collide, bytes can't
-            same[same] = text.data[a[same] + byte] == text.data[b[same] + byte]
-        run = np.cumsum(np.concatenate([[0], ~same]))
-        ids = np.array(doc_id, np.int64)[row[order]]
-        repeat = order[ids > np.minimum.reduceat(ids, np.flatnonzero(np.concatenate([[True], ~same])))[run]]
+            equal &= text.data[a + byte] == text.data[b + byte]
+        fresh = np.ones(len(order), bool)
+        fresh[same[equal] + 1] = False
+        ids = doc_id[row[order]]
+        owner = np.minimum.reduceat(ids, np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
+        repeat = np.sort(order[ids > owner])
+
+        # Neighbouring strings of one region leave as one row.
+        opens = np.flatnonzero(np.concatenate([[True], (np.diff(repeat) != 1) | (np.diff(row[repeat]) != 0)])[:len(repeat)])
+        head = repeat[opens]
         return pd.DataFrame({
-            "doc_id": np.array(doc_id, np.int64)[row[repeat]], "text_key": np.array(key, np.int64)[row[repeat]],
-            "start": np.array(start, np.int64)[row[repeat]] + inside[repeat], "count": np.ones(len(repeat), np.int32)})
+            "doc_id": doc_id[row[head]], "text_key": key[row[head]], "start": start[row[head]] + at[head] - begin[row[head]],
+            "count": np.diff(np.append(opens, len(repeat))).astype(np.int32)})
 
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple] = []
@@ -241,26 +260,28 @@ def repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         {"_low": F.min("region").over(related), "_high": F.max("region").over(related)})
     repeat = (F.col("settled") == REPEAT) | (F.col("doc_id") > F.col("owner"))
     open_ = (F.col("settled") == OPEN) | (F.col("_low") != F.col("_high"))
-    shared = working_table(judged.select(*PLACE, "anchor", repeat.alias("repeat"), open_.alias("open")).where(
-        "repeat or open"), "shared-regions")
-
-    asked = shared.where("not repeat").groupBy("doc_id", "text_key").agg(
-        F.collect_list(F.struct("anchor", "start", "count")).alias("asked"))
+    shared = working_table(judged.select(
+        *PLACE, F.when(~repeat, F.col("anchor")).alias("anchor")).where(repeat | open_), "shared-regions")
+
+    # The bytes of the other regions, in one pass over the texts that hold any.
+    asked = shared.where(F.col("anchor").isNotNull())
+    crowded = asked.groupBy("anchor").count().where(F.col("count") > SORTED_REGIONS).select("anchor", F.lit(True).alias("crowded"))
+    places = asked.join(crowded, "anchor", "left").groupBy("doc_id", "text_key").agg(
+        F.collect_list(F.struct("anchor", "crowded", "start", "count")).alias("asked"))
     cut = F.transform("asked", lambda r: F.struct(
-        r["anchor"].alias("anchor"), r["start"].alias("start"),
+        r["anchor"].alias("anchor"), r["crowded"].alias("crowded"), r["start"].alias("start"),
         F.substring("bytes", (r["start"] + 1).cast("int"), r["count"] + length - 1).alias("bytes")))
-    texts = working_table(docs.join(asked, ["doc_id", "text_key"]).select("doc_id", "text_key", F.inline(cut)), "region-bytes")
+    texts = working_table(docs.join(places, ["doc_id", "text_key"]).select("doc_id", "text_key", F.inline(cut)), "region-bytes")
 
-    crowded = texts.groupBy("anchor").count().where(F.col("count") > SORTED_REGIONS).select("anchor")
-    columns = ["anchor", "doc_id", "text_key", "start", "bytes"]
-    few = texts.join(crowded, "anchor", "left_anti").select(*columns).repartition("anchor").sortWithinPartitions("anchor")
-    by_order = few.mapInPandas(sorted_repeats(length), "doc_id long, text_key long, start long, count int")
-    strings = texts.join(crowded, "anchor", "left_semi").select(
+    few = texts.where(F.col("crowded").isNull()).select("anchor", "doc_id", "text_key", "start", "bytes")
+    by_order = few.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+        sorted_repeats(length), "doc_id long, text_key int, start long, count int")
+    strings = texts.where("crowded").select(
         "doc_id", "text_key", "start", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)).alias("at")).select(
         "doc_id", "text_key", (F.col("start") + F.col("at")).alias("start"), F.substring("bytes", F.col("at") + 1, F.lit(length)).alias("string"))
     first = strings.groupBy("string").agg(F.min("doc_id").alias("owner"))
     by_bytes = strings.join(first, "string").where("doc_id > owner").select("doc_id", "text_key", "start", F.lit(1).alias("count"))
-    return shared.where("repeat").select(*PLACE).unionByName(by_order).unionByName(by_bytes)
+    return shared.where(F.col("anchor").isNull()).select(*PLACE).unionByName(by_order).unionByName(by_bytes)
 
 
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -272,7 +293,7 @@ def merged_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
 
 
 def keyed_bytes(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", text_key(F.col("text")).alias("text_key"),
+    return docs.select("doc_id", text_key(F.col("text")).bitwiseAND(0x7FFFFFFF).cast("int").alias("text_key"),
                        F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("bytes"))
 
 
