@@ -30,8 +30,8 @@ ANCHOR_BYTES = 16
 # Bytes hashed at a time; longer texts are cut, and a region that is cut is
 # compared by its bytes.
 SLICE_BYTES = 1 << 20
-# Different regions of one anchor that a single task sorts.
-SORTED_REGIONS = 5_000
+# Different regions of one anchor that a single task sorts: about 4 MB of text.
+SORTED_REGIONS = 50_000
 # Regions whose suffixes are sorted together.
 CHUNK_REGIONS = 20_000
 
@@ -64,12 +64,13 @@ class HashedText:
 
     def common(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
         """How many bytes, up to ``length``, the suffixes at ``a`` and ``b`` share."""
-        least, most = np.zeros(len(a), np.int64), np.full(len(a), length)
-        while (open_ := least < most).any():
-            middle = (least + most + 1) // 2
-            equal = self.hashes(a, middle) == self.hashes(b, middle)
-            least, most = np.where(open_ & equal, middle, least), np.where(open_ & ~equal, middle - 1, most)
-        return least
+        from_a, from_b, scale_a, scale_b = self.prefix[a], self.prefix[b], self.inverse[a], self.inverse[b]
+        shared = np.zeros(len(a), np.int64)
+        for bit in reversed(range(length.bit_length())):
+            longer = np.minimum(shared + (1 << bit), length)
+            equal = (self.prefix[a + longer] - from_a) * scale_a == (self.prefix[b + longer] - from_b) * scale_b
+            shared = np.where(equal, longer, shared)
+        return shared
 
     def compared(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
         """-1, 0 or 1 as suffix ``a`` sorts before, with or after ``b`` by its
@@ -215,9 +216,9 @@ def sorted_repeats(length: int):
         order = by_group[suffix_order(text, at[by_group], group, length)]
         same = np.flatnonzero(np.diff(group) == 0)
         a, b = at[order[same]], at[order[same + 1]]
-        equal = text.common(a, b, length) == length
-        for byte in range(length):  # hashes may collide, bytes can't
-            equal &= text.data[a + byte] == text.data[b + byte]
+        equal = text.hashes(a, length) == text.hashes(b, length)
+        string = np.lib.stride_tricks.sliding_window_view(text.data, length)
+        equal[equal] = (string[a[equal]] == string[b[equal]]).all(axis=1)  # hashes may collide, bytes can't
         fresh = np.ones(len(order), bool)
         fresh[same[equal] + 1] = False
         ids = doc_id[row[order]]
