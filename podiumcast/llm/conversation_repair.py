@@ -235,7 +235,7 @@ def cheapest_repairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def keyed_turns(turns: DataFrame) -> DataFrame:
     """Turns with a key of role and text, which also orders those of equal number."""
-    filled = turns.select("conv_id", "turn", F.coalesce("role", F.lit(" ")).alias("role"), F.coalesce("text", F.lit(" ")).alias("text"))
+    filled = turns.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", F.coalesce("role", F.lit(" ")).alias("role"), F.coalesce("text", F.lit(" ")).alias("text"))
     return filled.withColumn("key", F.md5(F.concat_ws(":", F.length("role"), "role", "text").cast("binary")))
 
 
@@ -247,7 +247,8 @@ def conversation_repairs(turns: DataFrame) -> DataFrame:
     Null roles and texts count as one blank.  Of a turn's faults (blank, a
     repeated role and text, truncated) the first counts.  ``audit`` spells the
     edits in order: Keep, Rerole, Delete and Insert; of several cheapest repairs
-    it is the first in ASCII order.  No turns give no rows.
+    it is the first in ASCII order.  Turns of no conversation (a null
+    ``conv_id``) are left out, and no turns give no rows.
     """
     last = F.substring(F.rtrim("text", F.lit(BLANKS)), -1, 1)
     rows = keyed_turns(turns).select("conv_id", "turn", "key", F.substring("role", 1, 1).alias("initial"), last.alias("last"))

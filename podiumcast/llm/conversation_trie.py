@@ -140,13 +140,13 @@ def conversation_trie(turns: DataFrame) -> DataFrame:
     turns is one row with a null position.  Turns are ordered by position; equal
     positions by role and text.  Null roles and texts count as empty, empty ones
     are turns like any other, and repeated rows are turns of their own.  Further
-    columns are ignored.  No rows give no nodes.
+    columns are ignored, as are rows with a null ``conv_id``.  No rows give no nodes.
 
     A node's ``conv_id`` is the smallest conversation that starts with it,
     ``saved_tokens`` what its subtree saves in characters when each shared turn is
     kept once, and ``ends_sha256`` the digest of the conversations that end at it.
     """
-    keyed = turns.select(
+    keyed = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id", "position", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     rows = keyed.select(
         "conv_id", "position", F.when(F.col("position").isNotNull(), turn_key()).alias("key"), F.length("text").cast("long").alias("size"))

@@ -159,13 +159,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
                                  seen[length]))
                     seen[length] += 1
                     piece, start, length = piece + 1, start + length, capacity
-            frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "task", "nth"])
-            yield frame.astype({"doc_id": batch["doc_id"].dtype})
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "task", "nth"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    narrow = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return narrow.mapInPandas(
-        cut, f"doc_id {kind}, piece int, start long, length long, ids binary, task int, nth long")
+    # As text, a large id stays exact next to a null.
+    narrow = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).alias("text"))
+    pieces = narrow.mapInPandas(cut, "doc_id string, piece int, start long, length long, ids binary, task int, nth long")
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(kind))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -298,20 +299,23 @@ def keyed_bytes(docs: DataFrame) -> DataFrame:
                        F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("bytes"))
 
 
-def kept_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def kept_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for raw, found in zip(batch["bytes"], batch["found"]):
+        for raw, found in zip(batch["bytes"].to_pylist(), batch["found"].to_pylist()):
             spans, kept, upto = [], [], 0
-            if found is not None and len(found):
+            if found:
                 places = np.array([(f["start"], f["end"]) for f in found], np.int64)
                 spans = merged_spans(places[:, 0], places[:, 1])
             for start, end in spans:
                 kept.append(raw[upto:start])
                 upto = end
             out.append((len(raw), sum(end - start for start, end in spans), len(spans), b"".join([*kept, raw[upto:]])))
-        rest = pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
-        yield pd.concat([batch[["doc_id"]].reset_index(drop=True), rest], axis=1)
+        sizes, removed, runs, kept = zip(*out) if out else ((),) * 4
+        # The ids pass through as they are: next to a null, pandas would round large ones.
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], *[pa.array(column, pa.int64()) for column in (sizes, removed, runs)], pa.array(kept, pa.binary())],
+            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -328,7 +332,7 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     found = repeated_strings(texts.where(F.col("doc_id").isNotNull()), length)
     spans = found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(
         "start", (F.col("start") + F.col("count") + length - 1).alias("end"))).alias("found"))
-    return texts.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "bytes", "found").mapInPandas(
+    return texts.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "bytes", "found").mapInArrow(
         kept_bytes, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
