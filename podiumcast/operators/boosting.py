@@ -105,7 +105,7 @@ def numeric_cuts(rows: DataFrame, numeric: Sequence[str], bins: int) -> tuple[tu
     """Up to ``bins`` - 1 values at which each numeric feature is cut, so that
     the bins hold about equally many rows.
 
-    Values are counted after rounding to 12 binary digits, which bounds how
+    Values are counted after rounding up to 12 binary digits, which bounds how
     many distinct ones a feature can have, however many rows there are.
     """
     value = F.col("value")
@@ -114,7 +114,7 @@ def numeric_cuts(rows: DataFrame, numeric: Sequence[str], bins: int) -> tuple[tu
                for i, f in enumerate(numeric)]
     counts = (
         rows.select(F.inline(F.array(*columns)))
-        .groupBy("feature", F.when(value == 0, 0.0).otherwise(F.round(value / unit) * unit).alias("value"))
+        .groupBy("feature", F.when(value == 0, 0.0).otherwise(F.ceil(value / unit) * unit).alias("value"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     of_feature = Window.partitionBy("feature")

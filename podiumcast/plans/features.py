@@ -14,7 +14,7 @@ from ..functions.columns import season_split, top_k_label
 from ..operators import dedupe, entries, history
 from ..session import ensure_checkpoint_dir, output_path
 from ..sources import sinks
-from ..sources.readers import RaceTables, input_fingerprint, read_race_tables
+from ..sources.readers import RaceTables, input_fingerprint, is_joined_csv, read_by_header, read_race_tables
 from ..sources.schemas import entry_schema
 from .config import DEFAULT_CONFIG, RunConfig
 
@@ -33,29 +33,17 @@ def entry_frame(tables: RaceTables) -> DataFrame:
     return entries.build_entries(tables)
 
 
-def kept_rows(tables: RaceTables) -> DataFrame:
-    """The entry that deduplication keeps for each key, with how many it had."""
-    return dedupe.dedupe_entries(dedupe.drop_null_keys(entry_frame(tables)), group_rows=GROUP_ROWS)
-
-
-def clean_frame_with_report(tables: RaceTables, validate: bool = True
-                            ) -> tuple[DataFrame, dedupe.CleanReport | None]:
-    """Deduplicated entries, checkpointed and (by default) validated, with
-    how many entry rows deduplication started from and kept.
-
-    Raises :class:`~podiumcast.operators.dedupe.ValidationError` when a kept
-    row has a null key or a key repeats.
-    """
-    kept = kept_rows(tables)
-    ensure_checkpoint_dir(kept.sparkSession)
-    kept = kept.checkpoint(eager=True)
-    report = dedupe.validate_clean(kept, group_rows=GROUP_ROWS) if validate else None
-    return kept.drop(GROUP_ROWS), report
+def source_entries(spark: SparkSession, source: str) -> DataFrame:
+    """The entry rows of a data source: built from a folder's raw tables, or read
+    from a CSV that holds them joined."""
+    if is_joined_csv(source):
+        return read_by_header(spark, source, entry_schema())
+    return entry_frame(load_tables(spark, source))
 
 
-def clean_frame(tables: RaceTables, validate: bool = True) -> DataFrame:
-    """Deduplicated entries, checkpointed and (by default) validated."""
-    return clean_frame_with_report(tables, validate)[0]
+def kept_rows(entry_rows: DataFrame) -> DataFrame:
+    """The entry that deduplication keeps for each key, with how many it had."""
+    return dedupe.dedupe_entries(dedupe.drop_null_keys(entry_rows), group_rows=GROUP_ROWS)
 
 
 def labelled(clean: DataFrame, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -87,10 +75,6 @@ def feature_frame(clean: DataFrame, config: RunConfig = DEFAULT_CONFIG) -> DataF
     return history.mask_and_fill(hist)
 
 
-def feature_table(clean: DataFrame, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    return feature_frame(clean, config).select(*FEATURE_COLUMNS)
-
-
 def load_tables(spark: SparkSession, data_dir: str) -> RaceTables:
     return read_race_tables(spark, data_dir)
 
@@ -107,16 +91,17 @@ def clean_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def write_clean_entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dedupe.CleanReport]:
-    """Write the clean entry table, validate it and publish it for the input
-    files it was built from; a table that fails is never published."""
+    """Validate the clean entry table, write it and publish it for the input
+    files it was built from; when a check fails, no table is written."""
     fingerprint = input_fingerprint(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    kept = kept_rows(source_entries(spark, data_dir)).checkpoint()
+    report = dedupe.validate_clean(kept, group_rows=GROUP_ROWS)
     path = clean_path(spark, data_dir)
     folder = sinks.new_version(path)
-    kept_rows(load_tables(spark, data_dir)).write.parquet(folder)
-    kept = spark.read.parquet(folder)
-    report = dedupe.validate_clean(kept, group_rows=GROUP_ROWS)
+    kept.drop(GROUP_ROWS).write.parquet(folder)
     sinks.publish(spark, path, folder, fingerprint, {"entry_rows": report.entry_rows})
-    return kept.drop(GROUP_ROWS), report
+    return spark.read.schema(entry_schema()).parquet(folder), report
 
 
 def stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:

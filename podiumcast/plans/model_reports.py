@@ -298,6 +298,10 @@ def long_metrics(df: DataFrame, id_cols: list[str], names: tuple[str, ...]) -> D
 def train_and_evaluate(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """The full training run, ending in one (model, split, metric, value) table.
 
+    ``data_dir`` is a folder of raw tables or one CSV of joined entries.
+    ``config`` switches boosting, calibration and threshold tuning; what is off is
+    neither fitted nor reported.
+
     Writes, beside the stored models, the threshold sweeps, the per-circuit and
     per-season reports, the feature importance and the metrics table (with
     each split's first and last season).  Report failures are raised.
@@ -308,7 +312,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, config: RunConfig = D
     grid = metrics.evaluate(rows.withColumn("score", F.when(F.col("grid") <= 3, 1.0).otherwise(0.0)),
                             ["split"])
     grid_long = long_metrics(grid.withColumn("model", F.lit("grid_rule")), ["model", "split"], METRIC_NAMES)
-    learned_long = long_metrics(learned_metrics(run), ["model", "split"], LEARNED_METRICS)
+    learned_long = long_metrics(learned_metrics(run), ["model", "split"], LEARNED_METRICS if config.tune else METRIC_NAMES)
     table = grid_long.unionByName(learned_long)
 
     test = run.test_scores()

@@ -39,20 +39,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-        raw = (
-            spark.read.schema(text)
-            .option("header", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("multiLine", False)
-            .option("encoding", "UTF-8")
-            .csv(path)
-        )
-        return raw.select([_typed_text(f) for f in schema.fields])
+        return read_by_header(spark, path, schema)
     raise ValueError(f"unsupported table format: {fmt}")
 
 
+class MissingColumnError(ValueError):
+    """A CSV file's header lacks a needed column."""
+
+
+def read_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the columns of ``schema`` from headed CSV.  They are found by their
+    names in the header, wherever they stand; other columns, such as an unnamed
+    index, are ignored.  Empty fields are null."""
+    raw = (
+        spark.read.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("encoding", "UTF-8")
+        .csv(path)
+    )
+    missing = [name for name in schema.names if name not in raw.columns]
+    if missing:
+        raise MissingColumnError(f"{path} has no column {', '.join(missing)}")
+    return raw.select([_typed_text(f) for f in schema.fields])
+
+
+def is_joined_csv(source: str) -> bool:
+    """Whether a data source is one CSV of joined entries, not a folder of raw tables."""
+    return source.rstrip("/").endswith(".csv")
+
+
 def _typed_text(field: T.StructField):
     column = F.col(field.name)
     if isinstance(field.dataType, T.StringType):
@@ -96,8 +113,10 @@ def input_fingerprint(spark: SparkSession, data_dir: str, tables=RAW_TABLES, fmt
     Only file metadata is listed (the file contents are never read), so a
     stored table built from these inputs can be recognised cheaply.
     """
-    fmt = fmt or table_format(spark, data_dir)
-    paths = [table_path(data_dir, name, fmt) for name in tables]
+    if is_joined_csv(data_dir):
+        paths = [data_dir]
+    else:
+        paths = [table_path(data_dir, name, fmt or table_format(spark, data_dir)) for name in tables]
     digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     files = spark.read.format("binaryFile").load(paths).agg(
         F.count(F.lit(1)), F.sum("length"), F.sum(digest), F.sum(digest % 1_000_003 * F.col("length"))).first()

@@ -6,13 +6,14 @@ shape matches the real feature table.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from podiumcast.operators import calibration, encoding, metrics, models
-from podiumcast.plans.config import DEFAULT_CONFIG
+from podiumcast.operators import boosting, calibration, encoding, metrics, models
 
 KEY = ("year", "round", "driverId")
 NUMERIC = ("year", "round", "grid", "qpos", "driver_points_lN", "team_points_lN",
@@ -87,7 +88,7 @@ def test_vocabulary_sorts_levels_in_their_type_and_drops_first(train_rows):
 
 def test_scales_are_population_deviations(spark, train_rows):
     vocab = encoding.build_vocabulary(train_rows)
-    scales = encoding.feature_scales(train_rows, vocab, vocab.to_frame(spark), KEY).toPandas()
+    scales = encoding.feature_scales(train_rows, vocab.to_frame(spark), KEY).toPandas()
     pdf = made_up_features()
     x = dense_matrix(pdf, vocab)
     expected = dict(zip(vocab.names, x.std(axis=0)))
@@ -98,7 +99,7 @@ def test_scales_are_population_deviations(spark, train_rows):
 
 def test_logistic_matches_direct_newton_solution(spark, train_rows):
     vocab = encoding.build_vocabulary(train_rows)
-    scales_df = encoding.feature_scales(train_rows, vocab, vocab.to_frame(spark), KEY)
+    scales_df = encoding.feature_scales(train_rows, vocab.to_frame(spark), KEY)
     scales = {r["feature"]: r["scale"] for r in scales_df.collect()}
     counts = models.class_counts(train_rows)
     model = models.fit_logistic(train_rows, vocab, scales, counts)
@@ -114,45 +115,85 @@ def test_logistic_matches_direct_newton_solution(spark, train_rows):
     assert got["(intercept)"] == pytest.approx(intercept, rel=1e-5, abs=1e-6)
 
 
-def test_boosted_scores_do_not_depend_on_input_partitioning(spark, train_rows):
-    vocab = encoding.build_vocabulary(train_rows)
-    counts = models.class_counts(train_rows)
+SETTINGS = boosting.BoostSettings(trees=6, depth=3, step=0.3, seed=11)
+FIT = boosting.Fit("all", NUMERIC, 3, 0.3)
 
-    def fitted_scores(df):
-        model = models.fit_boosted(df, vocab, counts, KEY, trees=4, depth=3, seed=11, partitions=4)
-        scored = models.positive_probability(model, train_rows)
-        return scored.orderBy(*KEY).select("score").toPandas()["score"].to_numpy()
 
-    one = fitted_scores(train_rows.repartition(1))
-    many = fitted_scores(train_rows.repartition(7, "grid").sortWithinPartitions(F.rand(3)))
-    assert np.array_equal(one, many)
-    assert ((one >= 0) & (one <= 1)).all()
+def fitted(rows, vocab, partitions=2, settings=SETTINGS, fits=(FIT,)):
+    counts = models.class_counts(rows)
+    return boosting.fit_boosted(rows, vocab, KEY, counts.boosted_weights()[1], counts.total, fits, settings, partitions)
 
 
-def test_light_indicators_left_out_of_the_trees_change_no_score(train_rows, monkeypatch):
-    vocab = encoding.build_vocabulary(train_rows)
-    counts = models.class_counts(train_rows)
+def chances(rows, vocab, model) -> np.ndarray:
+    return boosting.boosted_probability(rows, vocab, {"score": model}).orderBy(*KEY).toPandas()["score"].to_numpy()
+
+
+def test_boosted_scores_do_not_depend_on_partitioning(spark, train_rows):
+    vocab = encoding.vocabulary_table(train_rows)
+    one = chances(train_rows, vocab, fitted(train_rows.repartition(1), vocab, partitions=1)["all"])
+    shuffled = train_rows.repartition(7, "grid").sortWithinPartitions(F.rand(3))
+    assert np.array_equal(one, chances(train_rows, vocab, fitted(shuffled, vocab, partitions=5)["all"]))
+    assert ((one > 0) & (one < 1)).all()
 
-    def fitted_scores():
-        model = models.fit_boosted(train_rows, vocab, counts, KEY, trees=4, depth=3, feature_fraction=1.0, partitions=4,
-                                   leaf_share=0.3)
-        scored = models.positive_probability(model, train_rows).orderBy(*KEY).toPandas()["score"].to_numpy()
-        return scored, models.split_names(model, vocab)
-
-    few, read = fitted_scores()
-    monkeypatch.setattr(models, "splitting_inputs", lambda *_: list(range(len(vocab.names))))
-    every, read_all = fitted_scores()
-    assert set(NUMERIC) <= set(read) < set(read_all)
-    assert np.array_equal(few, every)
-
-
-def test_trees_are_shown_every_vocabulary_feature_by_default(spark):
-    rows = made_up_features(2000)
-    rows.loc[0, "driverRef"] = "one_race_only"
-    train = spark.createDataFrame(rows)
-    vocab = encoding.build_vocabulary(train)
-    shown = models.splitting_inputs(train, vocab, models.class_counts(train), DEFAULT_CONFIG.boosted_leaf_share)
-    assert shown == list(range(len(vocab.names)))
+
+def plain_boosting(x: np.ndarray, y: np.ndarray, weight: float, trees: int, depth: int, step: float) -> np.ndarray:
+    """Second-order boosting that tries every value of every column, without sampling."""
+    margin, w = np.zeros(len(y)), np.where(y > 0, weight, 1.0)
+
+    def grow(at: np.ndarray, level: int, g: np.ndarray, h: np.ndarray) -> None:
+        total, curve = g[at].sum(), h[at].sum()
+        best = (1e-6, None)
+        for column in range(x.shape[1]) if level < depth else ():
+            for cut in np.unique(x[at, column])[:-1]:
+                left = at[x[at, column] <= cut]
+                gl, hl = g[left].sum(), h[left].sum()
+                if hl >= 1 and curve - hl >= 1:
+                    gain = gl**2 / (hl + 1) + (total - gl)**2 / (curve - hl + 1) - total**2 / (curve + 1)
+                    if gain > best[0] + 1e-9:
+                        best = gain, (left, at[x[at, column] > cut])
+        if best[1] is None:
+            out[at] = -step * total / (curve + 1)
+        else:
+            for part in best[1]:
+                grow(part, level + 1, g, h)
+
+    for _ in range(trees):
+        p, out = 1 / (1 + np.exp(-margin)), np.zeros(len(y))
+        grow(np.arange(len(y)), 0, w * (p - y), w * p * (1 - p))
+        margin += out
+    return 1 / (1 + np.exp(-margin))
+
+
+def test_boosted_trees_equal_a_plain_search_over_all_splits(spark, train_rows):
+    vocabulary = encoding.build_vocabulary(train_rows)
+    settings = replace(SETTINGS, row_share=1.0, feature_share=1.0)
+    vocab = vocabulary.to_frame(spark)
+    got = chances(train_rows, vocab, fitted(train_rows, vocab, settings=settings)["all"])
+    pdf = made_up_features().sort_values(list(KEY))
+    y = pdf["label"].to_numpy(dtype=float)
+    expected = plain_boosting(dense_matrix(pdf, vocabulary), y, (y == 0).sum() / y.sum(), 6, 3, 0.3)
+    assert np.allclose(got, expected, atol=1e-5)
+
+
+def test_fits_that_share_passes_equal_fits_alone(spark, train_rows):
+    vocab = encoding.vocabulary_table(train_rows)
+    few = boosting.Fit("few", NUMERIC[:4], 2, 0.1)
+    both = fitted(train_rows, vocab, fits=(FIT, few))
+    for fit in (FIT, few):
+        alone = fitted(train_rows, vocab, fits=(fit,))[fit.name]
+        assert np.array_equal(chances(train_rows, vocab, both[fit.name]), chances(train_rows, vocab, alone))
+
+
+def test_stored_trees_score_alike_and_log_their_gains(spark, train_rows, tmp_path):
+    vocab = encoding.vocabulary_table(train_rows)
+    model = fitted(train_rows, vocab)["all"]
+    model.save(spark, str(tmp_path))
+    again = boosting.BoostedTrees.load(spark, str(tmp_path))
+    assert np.array_equal(chances(train_rows, vocab, model), chances(train_rows, vocab, again))
+    log = boosting.split_log(spark, str(tmp_path)).toPandas()
+    assert len(log) == sum((tree.gain > 0).sum() for tree in model.trees)
+    assert log["gain"].sum() == pytest.approx(sum(tree.gain.sum() for tree in model.trees))
+    assert set(log["feature"]) <= set(range(vocab.count()))
 
 
 def pav(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,10 @@ from dataclasses import replace
 import pytest
 
 from podiumcast.plans import entry_jobs, model_reports, training
+from podiumcast.operators.dedupe import ValidationError
 from podiumcast.plans.config import DEFAULT_CONFIG
+from podiumcast.plans.features import clean_path
+from podiumcast.session import path_exists
 from podiumcast.sources import sinks
 from podiumcast.sources.readers import read_table
 
@@ -20,6 +23,12 @@ def test_an_earlier_result_stays_readable_after_a_rerun(spark, sf001):
     assert first.exceptAll(second).isEmpty()
 
 
+def test_entries_that_break_validation_are_not_written(spark, odd_dir):
+    with pytest.raises(ValidationError):
+        entry_jobs.clean_entries(spark, odd_dir)
+    assert not path_exists(spark, clean_path(spark, odd_dir))
+
+
 def test_lookup_finds_only_what_was_built_from_the_same_inputs(spark, tmp_path):
     path = str(tmp_path / "table")
     assert sinks.published(spark, path, "a") is None
@@ -43,7 +52,7 @@ def test_logistic_reports_fit_no_boosted_model(spark, sf001, monkeypatch):
     def refuse(*args, **kwargs):
         raise AssertionError("the boosted model was fitted")
 
-    monkeypatch.setattr(training.fitting, "fit_boosted", refuse)
+    monkeypatch.setattr(training, "fit_boosted", refuse)
     scores = model_reports.logistic_scores(spark, sf001)
     assert scores.where("score < 0 or score > 1").isEmpty() and not scores.isEmpty()
 
