@@ -126,17 +126,69 @@ def form_history(entries: DataFrame, window: int = 5, plan: HistoryPlan = Histor
     races, so a team's later car in a race sees its teammate's result from the
     same race.
     """
-    with_driver = lagged_means_by_window(entries, "driverId", DRIVER_ORDER, DRIVER_FORM, window,
-                                         position="driver_pos")
-    with_team = lagged_means_skew_safe(with_driver, "constructorId", TEAM_ORDER, TEAM_FORM, window,
-                                       position="team_pos", block_rows=plan.block_rows,
-                                       partitions=plan.partitions)
-    return with_team.withColumns({
+    return _with_first_flags(_team_history(_driver_history(entries, window), window, plan))
+
+
+def _driver_history(entries: DataFrame, window: int) -> DataFrame:
+    return lagged_means_by_window(entries, "driverId", DRIVER_ORDER, DRIVER_FORM, window, position="driver_pos")
+
+
+def _team_history(entries: DataFrame, window: int, plan: HistoryPlan) -> DataFrame:
+    return lagged_means_skew_safe(entries, "constructorId", TEAM_ORDER, TEAM_FORM, window, position="team_pos",
+                                  block_rows=plan.block_rows, partitions=plan.partitions)
+
+
+def _with_first_flags(history: DataFrame) -> DataFrame:
+    return history.withColumns({
         "first_of_driver": F.col("driver_pos") == 1,
         "first_of_team": F.col("team_pos") == 1,
     })
 
 
+def continued_form_history(entries: DataFrame, tails: DataFrame | None, window: int = 5,
+                           plan: HistoryPlan = HistoryPlan()) -> tuple[DataFrame, DataFrame]:
+    """:func:`form_history` of the entries from some season on, without the
+    entries of earlier seasons, and the tails that later seasons continue from.
+
+    ``tails`` holds the last ``window`` entries of each driver and team before
+    that season (``history`` says whose tail a row belongs to), or is None when
+    nothing came before.  Positions count from the tail's first row; the
+    first-row flags are those of the whole history.  The second result holds
+    such tails as of the end of every ``season`` from the entries' first on.
+    """
+    ensure_checkpoint_dir(entries.sparkSession)
+    columns = entries.columns
+    entries = entries.withColumn("_earlier", F.lit(False))
+
+    def after_tail(rows: DataFrame, whose: str) -> DataFrame:
+        if tails is None:
+            return rows
+        tail = tails.where(F.col("history") == whose).select(*columns, F.lit(True).alias("_earlier"))
+        return rows.unionByName(tail, allowMissingColumns=True)
+
+    drivers = _driver_history(after_tail(entries, "driver"), window).checkpoint()
+    teams = _team_history(after_tail(drivers.where("not _earlier"), "team"), window, plan).checkpoint()
+    seasons = entries.agg(F.min("year").alias("_since"), F.max("year").alias("_until"))
+    ends = [_season_tails(rows, seasons, key, position, window).select(*columns, F.lit(whose).alias("history"), "season")
+            for rows, key, position, whose in ((drivers, "driverId", "driver_pos", "driver"),
+                                               (teams, "constructorId", "team_pos", "team"))]
+    return _with_first_flags(teams.where("not _earlier").drop("_earlier")), ends[0].unionByName(ends[1])
+
+
+def _season_tails(rows: DataFrame, seasons: DataFrame, key: str, position: str, window: int) -> DataFrame:
+    """The last ``window`` rows of each key at the end of every season.  Only the
+    positions that such a tail covers are looked up, so a long history is never
+    sorted again; a key that pauses keeps its tail through the pause."""
+    resumes = F.lead("year").over(Window.partitionBy(key).orderBy("year"))
+    last = rows.groupBy(key, "year").agg(F.max(position).alias("_last")).withColumn("_resumes", resumes)
+    covered = last.join(F.broadcast(seasons)).select(
+        key, "_last", F.greatest("year", "_since").alias("_from"),
+        F.coalesce(F.col("_resumes") - 1, "_until").alias("_to")).where("_from <= _to")
+    places = covered.select(key, "_from", "_to", F.explode(F.sequence(
+        F.greatest(F.lit(1), F.col("_last") - (window - 1)), F.col("_last"))).alias(position))
+    return rows.join(places, [key, position]).withColumn("season", F.explode(F.sequence("_from", "_to")))
+
+
 def exclude_same_event(history: DataFrame) -> DataFrame:
     """Replace the team columns by those of the team's first row in the same
     race, so no team value depends on a row of the race being predicted.  A

@@ -89,7 +89,12 @@ def evaluate(df: DataFrame, group_cols: Sequence[str] = (), score: str = "score"
     """Per group: ``n``, ``positives``, ``pr_auc``, ``brier`` and ``f1_at_05``
     (F1 of predicting positive when the score is at least ``threshold``)."""
     data, groups = _groups(df, group_cols)
-    counts = with_running_counts(score_counts(data, groups, score, label), groups)
+    return _finish(evaluate_counts(score_counts(data, groups, score, label), groups, threshold), group_cols)
+
+
+def evaluate_counts(counts: DataFrame, groups: Sequence[str], threshold: float = 0.5) -> DataFrame:
+    """:func:`evaluate` from :func:`score_counts`, which may be sums of several."""
+    counts = with_running_counts(counts, groups)
     v, n, pos = F.col("_v"), F.col("_n"), F.col("_pos")
     predicted = v >= F.lit(threshold)
     out = counts.groupBy(*groups).agg(
@@ -101,7 +106,7 @@ def evaluate(df: DataFrame, group_cols: Sequence[str] = (), score: str = "score"
         F.sum(F.when(predicted, n - pos).otherwise(0)).alias("_fp"),
         F.sum(F.when(~predicted, pos).otherwise(0)).alias("_fn"),
     )
-    out = out.select(
+    return out.select(
         *groups,
         F.col("n").cast("bigint").alias("n"),
         F.col("positives").cast("bigint").alias("positives"),
@@ -109,7 +114,6 @@ def evaluate(df: DataFrame, group_cols: Sequence[str] = (), score: str = "score"
         (F.col("_sq") / F.col("n")).alias("brier"),
         f1_expr(F.col("_tp"), F.col("_fp"), F.col("_fn")).alias("f1_at_05"),
     )
-    return _finish(out, group_cols)
 
 
 def confusion_at(df: DataFrame, group_cols: Sequence[str], thresholds: Sequence[float],

@@ -56,20 +56,27 @@ def labelled(clean: DataFrame, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     })
 
 
-def history_frame(clean: DataFrame, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+def history_inputs(clean: DataFrame, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The entry key and the numbers that form features are made of."""
+    return labelled(clean, config).select(*dedupe.ENTRY_KEY, *HISTORY_INPUTS)
+
+
+def history_frame(clean: DataFrame, config: RunConfig = DEFAULT_CONFIG, form: DataFrame | None = None) -> DataFrame:
     """Labelled clean entries with raw form columns, positions and first-row flags.
 
     Only the numbers that the history needs pass through its shuffles; the other
-    columns are joined back by the entry key."""
+    columns are joined back by the entry key.  ``form`` is the history of these
+    entries where the caller has it already."""
     rows = labelled(clean, config)
-    form = history.form_history(rows.select(*dedupe.ENTRY_KEY, *HISTORY_INPUTS), config.window, config.history)
+    if form is None:
+        form = history.form_history(history_inputs(clean, config), config.window, config.history)
     return rows.join(form.drop(*HISTORY_INPUTS), list(dedupe.ENTRY_KEY))
 
 
-def feature_frame(clean: DataFrame, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+def feature_frame(clean: DataFrame, config: RunConfig = DEFAULT_CONFIG, form: DataFrame | None = None) -> DataFrame:
     """Every clean entry with its label, split and masked form features,
     plus the race context the scoring jobs print."""
-    hist = history_frame(clean, config)
+    hist = history_frame(clean, config, form)
     if config.exclude_same_event:
         hist = history.exclude_same_event(hist)
     return history.mask_and_fill(hist)

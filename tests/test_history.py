@@ -7,6 +7,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from podiumcast.functions.columns import nan_to_null
 from podiumcast.operators import history
@@ -63,3 +64,24 @@ def test_later_rows_never_change_earlier_features(rows):
 def test_block_must_hold_a_window(rows):
     with pytest.raises(ValueError):
         history.lagged_means_skew_safe(rows, "constructorId", ORDER, {"x": "points"}, 5, "pos", block_rows=3)
+
+
+def test_seasons_continued_from_tails_equal_the_whole_history(spark):
+    # made up for this test: drivers and teams that pause, change and start late
+    rows = [(year, rnd, 100 * year + rnd, driver, (driver + year // 3) % 3, float((driver * 7 + rnd * year) % 11),
+             int((driver + rnd) % 4 == 0))
+            for year in (2001, 2002, 2004, 2005, 2006) for rnd in (1, 2, 3) for driver in range(6)
+            if (year + driver) % 4 or rnd == 2]
+    entries = spark.createDataFrame(
+        rows, "year int, round int, raceId long, driverId long, constructorId long, points double, label int")
+    plan = history.HistoryPlan(block_rows=7, partitions=3)
+    columns = ["year", "round", "driverId", *history.FORM_COLUMNS, "first_of_driver", "first_of_team"]
+    whole = {r[:3]: r[3:] for r in map(tuple, history.form_history(entries, 5, plan).select(*columns).collect())}
+    _, tails = history.continued_form_history(entries.where("year <= 2005"), None, 5, plan)
+    tails = tails.checkpoint()
+    assert {r["season"] for r in tails.select("season").distinct().collect()} == set(range(2001, 2006))
+    for last in (2001, 2003, 2005):
+        before = tails.where(F.col("season") == last).drop("season")
+        got, _ = history.continued_form_history(entries.where(F.col("year") > last), before, 5, plan)
+        got = {r[:3]: r[3:] for r in map(tuple, got.select(*columns).collect())}
+        assert got == {k: v for k, v in whole.items() if k[0] > last}
