@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,11 +35,22 @@ _NAME = re.compile(
     r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)(?:"""
     rf"""(?:[ \t]*+:[ \t]*+(?P<type>{_TYPE}(?:[ \t]*+\|[ \t]*+{_TYPE})*+)|[ \t]++(?P<plain>string))[ \t]*+=(?![=>])"""
     r"""|["'\]]*+[ \t]*+(?::=|=>|[:=]))[ \t]*+""")
-_QUOTED = re.compile(r""""((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'""")
+# Literals of one or several lines, with the letters that some languages put before them.
+_QUOTED = re.compile(
+    r"""(?:[rRbBfFuU]{1,2}(?=["']))?(?:"{3}((?:[^"\\]|\\[\s\S]|"(?!""))*+)"{3}|'{3}((?:[^'\\]|\\[\s\S]|'(?!''))*+)'{3}"""
+    r"""|"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)')""")
+_JOINED = re.compile(r"[ \t]*+\+[ \t]*+(?=[\w\"'$])")
 _BARE = re.compile(r"""[^\s"',;#(){}\[\]]*+""")
 _REFERENCE = re.compile(r"\$?\{?([A-Za-z_][\w.-]*)\}?")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
+# Literals that get their name from what stands around them.
+_SETTER = re.compile(r"""(?<![A-Za-z0-9])set_?(?P<name>[A-Za-z]\w*+)\(\s*+(["'])(?P<literal>(?:(?!\2)[^\\\n]|\\.)*+)\2\s*+\)""")
+_ATTRIBUTE = re.compile(
+    r"""(?<!\w)(?:key|name)\s*+=\s*+(["'])(?P<name>[\w.-]++)\1\s++value\s*+=\s*+(["'])(?P<literal>(?:(?!\3)[^\n])*+)\3""")
+_HEADER = re.compile(r"""(?i)authorization["']?\s*+[:=]\s*+["']?(?P<name>bearer|basic)[ \t]++(?P<literal>[\w.~+/=-]++)""", re.ASCII)
+_ADDRESS = re.compile(r"""://[^\s/:@"'<>]*+:(?P<literal>[^\s/@"'<>]++)@""")
+
 # How surely a name with this part holds a credential.
 SENSITIVE_PARTS = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "apikey": 1.0,
@@ -48,6 +60,11 @@ SENSITIVE_PARTS = {
 KEY_OWNERS = frozenset(("api", "access", "private", "signing", "encryption", "master", "account"))
 STAND_INS = re.compile(r"(?i)example|changeme|placeholder|your[_-]|xxx+|\*\*\*+|dummy|<|\$\{|^(?:none|null|true|false)$")
 
+_TEMPLATE = re.compile(r"\{+[ \t]*+[A-Za-z_][\w.]*+[ \t]*+\}+")
+# Words of a message about a password, which a passphrase of random words lacks.
+MESSAGE_WORDS = frozenset("a an and are at be can cannot enter field for forgot from has in invalid is it least missing must "
+                          "new no not of on or password passphrase please required reset secret the this to token your".split())
+
 # As many characters tell how strong a literal is, however long it is.
 JUDGED_CHARS = 1024
 
@@ -60,8 +77,18 @@ def name_sensitivity(name: str) -> float:
     return max([1.0 if owned else 0.0, *(SENSITIVE_PARTS.get(p, 0.0) for p in parts)])
 
 
+def is_passphrase(literal: str) -> bool:
+    """Four or more plain words that say nothing about passwords."""
+    words = literal.split(" ")
+    return len(words) >= 4 and all(w.isalnum() and w.islower() and len(w) > 2 for w in words) and MESSAGE_WORDS.isdisjoint(words)
+
+
 def literal_strength(literal: str) -> float:
-    """0 for a stand-in or a plain word, up to 1 for a long mixed string."""
+    """0 for a stand-in, a message or a plain word, up to 1 for a long mixed
+    string.  What a template fills in later doesn't count."""
+    if is_passphrase(literal):
+        return 0.6
+    literal = _TEMPLATE.sub("", literal)
     if len(literal) < 8 or " " in literal or STAND_INS.search(literal):
         return 0.0
     classes = sum(any(test(c) for c in literal) for test in (str.isdigit, str.islower, str.isupper)) \
@@ -72,7 +99,7 @@ def literal_strength(literal: str) -> float:
 
 def name_literal_pairs(text: str) -> Iterator[tuple[str, int, int]]:
     """(name, start, end) of every literal with each name it is assigned to,
-    directly or through constants.  What looks like a type and what stands in an
+    directly or through constants; of literals joined by ``+``, each.  What looks like a type and what stands in an
     unquoted value is searched for further pairs."""
     constants: dict[str, tuple[int, int]] = {}
     at = bare_end = type_end = 0
@@ -93,6 +120,25 @@ def name_literal_pairs(text: str) -> Iterator[tuple[str, int, int]]:
             at, type_end = pair.span(pair.lastgroup)
         if span[0] < span[1]:
             yield name, *span
+        end = quoted.end() if quoted else bare_end
+        while joined := _JOINED.match(text, end):
+            if part := _QUOTED.match(text, joined.end()):
+                yield name, *part.span(part.lastindex)
+            elif (part := _REFERENCE.match(text, joined.end())) and part[1] in constants:
+                yield name, *constants[part[1]]
+            else:
+                break
+            end = part.end()
+
+
+def surrounded_literals(text: str) -> Iterator[tuple[str, int, int]]:
+    """(name, start, end) of literals named by a setter, by a neighbouring
+    attribute, by an authorization header or by their place in an address."""
+    for pattern in (_SETTER, _ATTRIBUTE):
+        yield from ((m["name"], *m.span("literal")) for m in pattern.finditer(text))
+    yield from (("token", *m.span("literal")) for m in _HEADER.finditer(text))
+    if "://" in text:
+        yield from (("password", *m.span("literal")) for m in _ADDRESS.finditer(text))
 
 
 def find_spans(text: str, min_score: float = 0.5) -> list[tuple]:
@@ -104,10 +150,10 @@ def find_spans(text: str, min_score: float = 0.5) -> list[tuple]:
     if "AKIA" in text:
         spans += [("access", *m.span(), *m.span(), 1.0) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     spans += [("hex", *m.span(), *m.span(), 1.0) for m in _HEX.finditer(text)]
-    if assigns:
+    if assigns or "(" in text:
         known = {s[3:5] for s in spans}
         best: dict[tuple[int, int], float] = {}
-        for name, start, end in name_literal_pairs(text):
+        for name, start, end in chain(name_literal_pairs(text), surrounded_literals(text)):
             if (start, end) not in known and (sensitivity := name_sensitivity(name)):
                 score = sensitivity * literal_strength(text[start:min(end, start + JUDGED_CHARS)])
                 best[start, end] = max(score, best.get((start, end), 0.0))
