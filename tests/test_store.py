@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -72,3 +76,27 @@ def test_whole_numbers_written_with_a_point_are_read_from_csv(spark, tmp_path):
         "9007199254740993,1,2,3,4.0,3.0,\\N,\\N,\\N\n5,1,2,3,4,2.5,\\N,\\N,\\N\n")
     rows = read_table(spark, str(tmp_path), "qualifying", "csv").orderBy("qualifyId").collect()
     assert [(r["qualifyId"], r["position"]) for r in rows] == [(5, None), (9007199254740993, 3)]
+
+
+CLUSTER_RUN = """
+import sys
+from pyspark.sql import SparkSession
+from podiumcast.plans import entry_jobs, feature_jobs, rule_reports
+
+data_dir, checkpoints = sys.argv[1:]
+spark = SparkSession.builder.master("local-cluster[2,1,1024]").config(map={
+    "spark.ui.enabled": "false", "spark.driver.host": "127.0.0.1", "spark.checkpoint.dir": checkpoints}).getOrCreate()
+for job in (entry_jobs.build_entries, feature_jobs.cold_start_rows, rule_reports.class_weights):
+    print(job.__name__, job(spark, data_dir).count() > 0)
+"""
+
+
+def test_jobs_that_store_tables_run_on_a_cluster_with_the_default_warehouse(sf001, tmp_path):
+    root = str(Path(__file__).parents[1])
+    env = {name: value for name, value in os.environ.items() if not name.startswith(("PYSPARK_", "SPARK_"))}
+    env["PYTHONPATH"] = os.pathsep.join([root, env.get("PYTHONPATH", "")])
+    run = subprocess.run([sys.executable, "-c", CLUSTER_RUN, os.path.abspath(sf001), str(tmp_path / "checkpoints")],
+                         cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert run.stdout.split() == ["build_entries", "True", "cold_start_rows", "True", "class_weights", "True"], run.stderr[-2000:]
+    assert (tmp_path / "checkpoints" / "podiumcast").is_dir()
+    assert not (tmp_path / "spark-warehouse" / "podiumcast").exists()
