@@ -8,7 +8,8 @@ travels as one row instead of one for each byte.
 * Regions that are equal as a whole, as inside long copies, are settled by their
   hashes: all but those of the first document are repeats.
 * Regions that only share their anchor, as at both ends of a copy, send their
-  bytes.  Their suffixes are sorted: prefix polynomial hashes and a binary search
+  bytes.  The suffixes whose first ``length`` bytes have the hash of others' are
+  sorted: prefix polynomial hashes and a binary search
   give the common extension of two suffixes, so a merge sort compares them in
   logarithmic time, and equal neighbours are verified byte by byte.
 * An anchor with very many different regions is too much for one task.  Its
@@ -65,12 +66,16 @@ class HashedText:
 
     def common(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
         """How many bytes, up to ``length``, the suffixes at ``a`` and ``b`` share."""
+        shared = np.full(len(a), length)
+        rest = np.flatnonzero(self.hashes(a, length) != self.hashes(b, length))
+        a, b = a[rest], b[rest]
         from_a, from_b, scale_a, scale_b = self.prefix[a], self.prefix[b], self.inverse[a], self.inverse[b]
-        shared = np.zeros(len(a), np.int64)
+        upto = np.zeros(len(a), np.int64)
         for bit in reversed(range(length.bit_length())):
-            longer = np.minimum(shared + (1 << bit), length)
+            longer = np.minimum(upto + (1 << bit), length)
             equal = (self.prefix[a + longer] - from_a) * scale_a == (self.prefix[b + longer] - from_b) * scale_b
-            shared = np.where(equal, longer, shared)
+            upto = np.where(equal, longer, upto)
+        shared[rest] = upto
         return shared
 
     def compared(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
@@ -193,6 +198,15 @@ def document_regions(length: int):
     return of_batches
 
 
+def repeated_values(values: np.ndarray) -> np.ndarray:
+    """Which of ``values`` come more than once."""
+    order = np.argsort(values)
+    same = values[order[1:]] == values[order[:-1]]
+    found = np.zeros(len(values), bool)
+    found[order[1:][same]] = found[order[:-1][same]] = True
+    return found
+
+
 def sorted_repeats(length: int):
     """Function from regions with their bytes, sorted by anchor, to the strings
     among them that an earlier document holds: ``doc_id, text_key, start, count``."""
@@ -205,6 +219,11 @@ def sorted_repeats(length: int):
         strings = sizes - length + 1
         row = np.repeat(np.arange(len(rows)), strings)
         at = begin[row] + np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+        # Equal strings have equal hashes, so one whose hash stands alone needs no sorting.
+        again = repeated_values(text.hashes(at, length))
+        row, at = row[again], at[again]
+        if not len(row):
+            return pd.DataFrame({"doc_id": doc_id[:0], "text_key": key[:0], "start": start[:0], "count": np.empty(0, np.int32)})
 
         # Equal strings hold their anchor at the same distance, so only those meet.
         grams = np.arange(len(text.data) - ANCHOR_BYTES + 1)
@@ -227,7 +246,7 @@ def sorted_repeats(length: int):
         repeat = np.sort(order[ids > owner])
 
         # Neighbouring strings of one region leave as one row.
-        opens = np.flatnonzero(np.concatenate([[True], (np.diff(repeat) != 1) | (np.diff(row[repeat]) != 0)])[:len(repeat)])
+        opens = np.flatnonzero(np.concatenate([[True], (np.diff(at[repeat]) != 1) | (np.diff(row[repeat]) != 0)])[:len(repeat)])
         head = repeat[opens]
         return pd.DataFrame({
             "doc_id": doc_id[row[head]], "text_key": key[row[head]], "start": start[row[head]] + at[head] - begin[row[head]],

@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from podiumcast.llm import conversation_repair, conversation_trie, repeated_bytes
@@ -131,6 +132,21 @@ def test_repeated_bytes_go_from_later_documents(spark, monkeypatch, crowded):
     assert repeated_bytes.without_repeats(frame.limit(0)).isEmpty()
 
 
+def test_only_strings_that_may_repeat_are_sorted(monkeypatch):
+    sorted_starts = []
+    order = repeated_bytes.suffix_order
+    monkeypatch.setattr(repeated_bytes, "suffix_order", lambda text, starts, *rest: sorted_starts.extend(starts) or order(text, starts, *rest))
+    pick = random.Random(7)
+    anchor, copied, *own = ("".join(pick.choices("abcdefgh", k=n)).encode() for n in (16, 60, 40, 40, 40))
+    key = repeated_bytes.mixed(repeated_bytes.HashedText(np.frombuffer(anchor, np.uint8)).hashes(np.array([0]), 16)).view(np.int64)[0]
+    regions = [(key, 1, 0, 0, own[0] + anchor), (key, 2, 0, 0, anchor + own[1]), (key, 3, 0, 0, anchor + copied), (key, 4, 0, 5, own[2] + anchor + copied)]
+    columns = ["anchor", "doc_id", "text_key", "start", "bytes"]
+    find = repeated_bytes.sorted_repeats(50)
+    assert all(part.empty for part in find(iter([pd.DataFrame(regions[:2], columns=columns)]))) and not sorted_starts
+    assert [row for part in find(iter([pd.DataFrame(regions, columns=columns)])) for row in part.itertuples(index=False, name=None)] == [(4, 0, 45, 27)]
+    assert len(sorted_starts) == 2 * 27
+
+
 def test_suffixes_sort_like_their_bytes():
     rng = np.random.default_rng(2)
     data = rng.integers(97, 99, 400).astype(np.uint8)
