@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .tables import working_table
+
 
 def token_blocks(spark: SparkSession, path: str, block_bytes: int = 1 << 20) -> DataFrame:
     """Flat token files as ``file, block, content``, in blocks of ``block_bytes``,
@@ -34,7 +36,8 @@ def count_document_tokens(blocks: DataFrame, end_id: int, id_bytes: int = 4) ->
     ``doc_index`` counts a file's documents from 0, ``start`` is the first
     token's place in the file and ``n_tokens`` leaves the end id out.  Tokens
     after the last end id form a document that is not ``complete``.  Null and
-    empty blocks hold no tokens.  Two blocks with one number in a file are an
+    empty blocks hold no tokens.  The blocks are read once, and what was found in
+    them is stored.  Two blocks with one number in a file are an
     error of the input and are read one after the other.
     """
 
@@ -45,8 +48,8 @@ def count_document_tokens(blocks: DataFrame, end_id: int, id_bytes: int = 4) ->
                 size=[len(x) for x in ids], ends=[np.flatnonzero(x == end_id) for x in ids])
 
     kind = blocks.schema["file"].dataType.simpleString()
-    found = blocks.select("file", F.col("block").cast("long"), "content").mapInPandas(
-        search, f"file {kind}, block long, size long, ends array<long>")
+    found = working_table(blocks.select("file", F.col("block").cast("long"), "content").mapInPandas(
+        search, f"file {kind}, block long, size long, ends array<long>"), "token-ends")
 
     order = Window.partitionBy("file").orderBy("block")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
