@@ -100,3 +100,23 @@ def test_jobs_that_store_tables_run_on_a_cluster_with_the_default_warehouse(sf00
     assert run.stdout.split() == ["build_entries", "True", "cold_start_rows", "True", "class_weights", "True"], run.stderr[-2000:]
     assert (tmp_path / "checkpoints" / "podiumcast").is_dir()
     assert not (tmp_path / "spark-warehouse" / "podiumcast").exists()
+
+
+MOVED_RUN = """
+import os, sys
+from pyspark.sql import SparkSession
+from podiumcast.session import store_root
+
+spark = SparkSession.builder.master("local-cluster[1,1,1024]").config(map={
+    "spark.ui.enabled": "false", "spark.driver.host": "127.0.0.1", "spark.checkpoint.dir": sys.argv[1]}).getOrCreate()
+os.chdir("/")
+print(store_root(spark))
+"""
+
+
+def test_a_cluster_session_that_changes_its_folder_keeps_its_store_on_shared_storage(tmp_path):
+    env = {name: value for name, value in os.environ.items() if not name.startswith(("PYSPARK_", "SPARK_"))}
+    env["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).parents[1]), env.get("PYTHONPATH", "")])
+    run = subprocess.run([sys.executable, "-c", MOVED_RUN, str(tmp_path / "checkpoints")],
+                         cwd=tmp_path, env=env, capture_output=True, text=True, timeout=120)
+    assert run.stdout.strip().endswith("/checkpoints/podiumcast"), run.stdout + run.stderr[-2000:]
