@@ -136,6 +136,30 @@ def test_boosted_scores_do_not_depend_on_partitioning(spark, train_rows):
     assert ((one > 0) & (one < 1)).all()
 
 
+def test_boosted_passes_sum_each_level_in_few_blocks(spark):
+    pdf = made_up_features(2400)
+    pdf["driverRef"] = [f"driver{i % 600:03d}" for i in range(len(pdf))]
+    rows = spark.createDataFrame(pdf)
+    vocab = encoding.vocabulary_table(rows)
+    space = boosting.feature_space(rows, vocab, NUMERIC, 16)
+    blocks = boosting.training_blocks(rows, vocab, space, KEY, 1, 12)
+    cells = boosting.CellSums([boosting.Tree(3)], [np.array([0])], [np.arange(len(NUMERIC) + 4)], 0, 0,
+                              boosting.Target.over(len(pdf), 1.0), SETTINGS)
+    sent = blocks.map(lambda block: cells(block)[0]).collect()
+    drivers = sum(int(((found >= space.first_level) & (found < space.first_level + 599)).sum()) for found in sent)
+    assert len(sent) == 12 and 599 <= drivers <= 599 + 12
+
+
+def test_sums_combined_on_executors_equal_those_of_few_blocks(spark):
+    rng = np.random.default_rng(2)
+    parts = [(np.sort(rng.choice(40, 5, replace=False)), rng.integers(-9, 9, (2, 2, 5)).astype(float)) for _ in range(90)]
+    expected = np.zeros((2, 2, 41))
+    for cells, values in parts:
+        expected[:, :, cells] += values
+    for partitions in (3, 70):
+        assert np.array_equal(boosting.sums_of_all(spark.sparkContext.parallelize(parts, partitions), 40), expected)
+
+
 def plain_boosting(x: np.ndarray, y: np.ndarray, weight: float, trees: int, depth: int, step: float) -> np.ndarray:
     """Second-order boosting that tries every value of every column, without sampling."""
     margin, w = np.zeros(len(y)), np.where(y > 0, weight, 1.0)
